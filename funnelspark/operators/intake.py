@@ -137,33 +137,44 @@ def header_promotion_long(cells: DataFrame) -> DataFrame:
     )
 
 
-def _column_cell(role_name: Column) -> Column:
-    """The row's cell under the first header whose fold equals the role's column name."""
+def _column_index(role_name: Column) -> Column:
+    """0-based position of the first header whose fold equals the role's column name, else null."""
     idx = F.array_position(F.transform(F.col("names"), lambda n: fold(n)), fold(role_name))
-    return F.when(idx > 0, F.get(F.col("cells"), (idx - 1).cast("int")))
+    return F.when(idx > 0, (idx - 1).cast("int"))
+
+
+def _cell_at(index_col: str) -> Column:
+    return F.when(F.col(index_col).isNotNull(), F.get(F.col("cells"), F.col(index_col)))
 
 
 def intake_rows(files: DataFrame, cells: DataFrame, cfg: FunnelConfig) -> DataFrame:
     """Every data row of every usable workbook, with its filter decisions.
 
-    Columns: ``source, source_order, file_id, path, sheet, row_no, cells, names,
-    status, status_ok, lead_text, lead_ok, main_ts, fallback_ts, effective_ts,
+    Columns: ``source, source_order, file_id, path, sheet, row_no, status,
+    status_ok, lead_text, lead_ok, main_ts, fallback_ts, effective_ts,
     used_fallback, cohort_ts, in_period, main_raw, fallback_raw``.
+    Column positions are resolved once per sheet header, not per row.
     """
     sources = cfg.sources
     good = screen_files(files, sources).where(F.col("reason").isNull()).select("file_id", "source", "path", "sheet")
     # only the sheets that a configured source reads are promoted
     wanted = cells.join(good.select("file_id", "sheet"), ["file_id", "sheet"], "left_semi")
     rows = distinct_rows(wanted)
-    body = data_rows(rows, sheet_headers(rows)).join(good, ["file_id", "sheet"])
-
-    allowed = [fold_py(s) for s in cfg.allowed_statuses]
-    status_cell = _column_cell(_by_source(sources, "status_column"))
-    lead_cell = _column_cell(_by_source(sources, "lead_column"))
-    main_cell = _column_cell(_by_source(sources, "date_column"))
+    headers = sheet_headers(rows).join(good, ["file_id", "sheet"])
     fb_name = _by_source(sources, "fallback_date_column")
-    fb_cell = F.when(fb_name.isNotNull(), _column_cell(fb_name))
-    cohort_cell = _column_cell(_by_source(sources, "cohort_date_column"))
+    headers = headers.select(
+        "file_id", "sheet", "header_row", "source", "path",
+        _column_index(_by_source(sources, "status_column")).alias("_i_status"),
+        _column_index(_by_source(sources, "lead_column")).alias("_i_lead"),
+        _column_index(_by_source(sources, "date_column")).alias("_i_main"),
+        F.when(fb_name.isNotNull(), _column_index(fb_name)).alias("_i_fb"),
+        _column_index(_by_source(sources, "cohort_date_column")).alias("_i_cohort"),
+    )
+    body = rows.where(_row_is_nonempty(F.col("cells"))).join(headers, ["file_id", "sheet"]) \
+        .where(F.col("row_no") > F.col("header_row"))
+    allowed = [fold_py(s) for s in cfg.allowed_statuses]
+    status_cell, lead_cell, main_cell = _cell_at("_i_status"), _cell_at("_i_lead"), _cell_at("_i_main")
+    fb_cell, cohort_cell = _cell_at("_i_fb"), _cell_at("_i_cohort")
 
     excluded = None
     for s in sources:

@@ -59,7 +59,7 @@ class Funnel:
     # ------------------------------------------------------------ intake
     @cached_property
     def intake_rows(self) -> DataFrame:
-        return intake.intake_rows(self.t.intake_files, self.t.intake_cells, self.cfg)
+        return self._keep(intake.intake_rows(self.t.intake_files, self.t.intake_cells, self.cfg), "intake_rows")
 
     @cached_property
     def cohort(self) -> DataFrame:
