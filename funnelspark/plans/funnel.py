@@ -14,8 +14,6 @@ Spark driver.
 from __future__ import annotations
 
 import datetime as _dt
-import os
-import tempfile
 import uuid
 from functools import cached_property
 
@@ -43,8 +41,7 @@ class Funnel:
     def run_dir(self) -> str:
         """This run's folder for materialized tables, inside the shared checkpoint folder."""
         if self._run_dir is None:
-            local = os.path.join(tempfile.gettempdir(), "funnelspark-checkpoints")
-            base = checkpoint_dir(self.spark, fallback=local)
+            base = checkpoint_dir(self.spark)
             self._run_dir = f"{base.rstrip('/')}/funnel-run-{uuid.uuid4().hex}"
         return self._run_dir
 

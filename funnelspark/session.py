@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -31,20 +31,18 @@ def build_session(master: str | None = None, app: str = "funnelspark",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for intermediate results that all machines share (``spark.checkpoint.dir``).
 
-    Only when the session names none (a local test) is ``fallback`` set as the
-    checkpoint folder; on a cluster the setting always comes from the session.
+    A session on one machine that names none gets a new folder under the system's temporary one; on
+    a cluster a missing setting is an error, since executors could not see each other's files.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
-    os.makedirs(fallback, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        current = tempfile.mkdtemp(prefix="funnelspark-checkpoints-")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(current)
+    return current
