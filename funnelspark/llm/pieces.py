@@ -187,7 +187,8 @@ def encode(text: Column, key: Column, model: str, sharpness: float = 1.0, seed:
                 out[row] = ids
         return pd.Series(out, dtype=object)
 
-    return sampled(text, F.xxhash64(F.lit(seed), key))
+    # so marked, Spark keeps the result instead of encoding again for every use of it
+    return sampled.asNondeterministic()(text, F.xxhash64(F.lit(seed), key))
 
 
 def decode(ids: Column, model: str) -> Column:
