@@ -27,8 +27,9 @@ LITERAL = "\ud801"  # stands for the sign BLANK in a text; no valid text holds i
 #: single digits.  The few vocabulary pieces that cross such a cut are not used.
 WORD = re.compile(
     rf"{BLANK}*[^\W\d_]{{1,500}}|{BLANK}*\d|{BLANK}*_+|{BLANK}*[^\w{BLANK}]{{1,500}}|{BLANK}+|.", re.DOTALL)
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 20
 FILTER_BITS = 21
+KNOWN_CHARS = 600_000
 
 
 class Lattice:
@@ -59,6 +60,25 @@ class Lattice:
         self.weights = np.array([x[2] for x in used])[order]
         self.maybe = np.zeros(1 << FILTER_BITS, bool)  # most windows are no piece, which this tells fast
         self.maybe[self.keys >> np.uint64(64 - FILTER_BITS)] = True
+        self.known: dict[str, int] = {}  # words filtered before and kept, up to KNOWN_CHARS characters
+        self.kept, self.sizes = 0, np.zeros(0, np.int64)
+        width = (KNOWN_CHARS, self.longest)
+        self.filtered = [np.empty(KNOWN_CHARS, np.uint64), np.empty(width, np.int32), np.empty(width, np.float32)]
+
+    def with_words(self, fresh: dict[str, int]) -> list[np.ndarray]:
+        """Word sizes, and characters, pieces and shares, of the known words followed by ``fresh`` ones."""
+        chars, sizes = code_points("".join(fresh)), np.fromiter(map(len, fresh), np.int64, len(fresh))
+        kept, end = self.kept, self.kept + len(chars)
+        if end > len(self.filtered[0]):
+            self.filtered = [np.concatenate([x[:kept], np.empty((end - kept, *x.shape[1:]), x.dtype)]) for x in self.filtered]
+        if fresh:
+            for held, new in zip(self.filtered, (chars, *filter_forward(self, chars, sizes)), strict=True):
+                held[kept:end] = new
+        sizes = np.concatenate([self.sizes, sizes])
+        if end <= KNOWN_CHARS:
+            self.known |= fresh
+            self.kept, self.sizes = end, sizes
+        return [sizes, *(x[:end] for x in self.filtered)]
 
     @staticmethod
     def key(piece: str) -> np.uint64:
@@ -120,18 +140,17 @@ def filter_forward(lattice: Lattice, chars: np.ndarray, sizes: np.ndarray) -> tu
 
 def sample_backward(lattice: Lattice, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Drawn piece ids of all words in order, and how many each word has."""
-    distinct: dict[str, int] = {}
-    which = np.array([distinct.setdefault(w, len(distinct)) for w in words])
-    chars, sizes = code_points("".join(distinct)), np.fromiter(map(len, distinct), np.int64, len(distinct))
-    ids, shares = filter_forward(lattice, chars, sizes)
+    known, fresh = lattice.known, {}
+    which = np.array([known[w] if w in known else fresh.setdefault(w, len(known) + len(fresh)) for w in words])
+    sizes, chars, ids, shares = lattice.with_words(fresh)
     size = sizes[which]
     starts, begins = (np.cumsum(sizes) - sizes)[which], np.cumsum(size) - size
     drawn = np.full(size.sum(), -1, np.int64)  # at a piece's last character: its id, or -2 - character
     left, active = size.copy(), np.arange(len(words))
     while len(active):
         at = starts[active] + left[active] - 1
-        chance = (mix64(seeds[active] + left[active].astype(np.uint64)) >> np.uint64(11)) / 2.0**53
-        taken = (shares[at] <= chance[:, None]).sum(axis=1)
+        chance = (mix64(seeds[active] + left[active].astype(np.uint64)) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
+        taken = (shares[at] > chance[:, None]).argmax(axis=1)
         piece = ids[at, taken]
         drawn[begins[active] + left[active] - 1] = np.where(piece < 0, -2 - chars[at].astype(np.int64), piece)
         left[active] -= taken + 1
