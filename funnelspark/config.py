@@ -121,10 +121,6 @@ class FunnelConfig:
     utc_offset_hours: int = -6
     # configured pipelines as (id, display name) pairs; empty means CRM names for all
     pipelines: tuple = ()
-    # a lead with more history rows than this is ordered in time buckets
-    hot_lead_rows: int = 50_000
-    hot_bucket_hours: int = 24
-    max_hot_leads: int = 10_000
     flag_gross_rate: float = 0.20
 
     def trend_days(self) -> list[_dt.date]:

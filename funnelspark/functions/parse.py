@@ -63,10 +63,12 @@ def cell_to_timestamp(cell: Column) -> Column:
 
 
 def number_text(num: Column) -> Column:
-    """Shortest decimal text of a number: integral values without ``.0``."""
+    """Shortest decimal text of a number: integral values without ``.0``, no exponent from 1e-9 to 1e15."""
+    digits = F.regexp_replace(num.try_cast("decimal(38,20)").cast("string"), r"\.?0+$", "")
+    plain = F.when((F.abs(num) >= F.lit(1e-9)) & (F.abs(num) < F.lit(1e15)), digits)
     integral = (num == F.floor(num)) & (F.abs(num) < F.lit(1e15))
     return F.when(num.isNull(), F.lit(None)).when(
-        integral, num.cast("long").cast("string")).otherwise(num.cast("string"))
+        integral, num.cast("long").cast("string")).otherwise(F.coalesce(plain, num.cast("string")))
 
 
 def cell_text(cell: Column) -> Column:
@@ -93,14 +95,14 @@ def lead_id_from_text(text: Column) -> Column:
     """A lead id written as a number or numeric text (``123.0``) to an integer; else null."""
     t = F.trim(text)
     return F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"),
-                  t.try_cast("double")).cast("decimal(38,6)").cast("long")
+                  t.try_cast("double")).try_cast("decimal(38,6)").try_cast("long")
 
 
 def money(text: Column) -> Column:
     """Money text such as ``$10,000.50`` or `` $ 8,000 `` to decimal(18,2); unreadable -> null."""
     cleaned = F.trim(F.regexp_replace(text, r"[$, ]", ""))
     ok = cleaned.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
-    return F.when(ok, cleaned.try_cast("decimal(38,10)").cast("decimal(18,2)"))
+    return F.when(ok, cleaned.try_cast("decimal(38,10)").try_cast("decimal(18,2)"))
 
 
 def ruling_date(raw: Column, field_type: Column, offset_hours: int = -6) -> Column:

@@ -1,9 +1,8 @@
 """Stage history of each lead: a creation row and one row per status change.
 
 The history is the fact table of the funnel.  Rows are numbered per lead in
-time order with :func:`ordered_steps`, which splits hot leads into time
-buckets, so a robot lead owning a large share of events does not serialise the
-job.  Besides the published columns the DataFrame carries row position, row
+order with :func:`ordered_steps`, which spreads large leads over tasks, so a
+robot lead owning a large share of events does not serialise the job.  Besides the published columns the DataFrame carries row position, row
 count and neighbour values that later operators (timeline, pivot, transitions,
 cutoff) reuse without another window.
 """
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from funnelspark.config import FunnelConfig
 from funnelspark.functions import date_lit, days_between, minute_label, ntz
 from funnelspark.operators.crm import name_stages, pipeline_names
-from funnelspark.operators.ordering import BUCKET, hot_key_buckets, ordered_steps
+from funnelspark.operators.ordering import BUCKET, ordered_steps, range_buckets
 
 HISTORY_COLUMNS = ["lead_id", "seq", "event_ts", "pipeline", "previous_stage", "new_stage", "days_in_previous",
                    "created_ts", "mailbox", "business_status", "ruling_date", "amount", "loss_reason", "tags"]
@@ -90,12 +89,12 @@ def build_history(hleads: DataFrame, fevents: DataFrame, catalog: DataFrame, pip
         .withColumn("previous_stage", F.when(F.col("kind") == 0, F.lit(None).cast("string"))
                     .otherwise(F.nullif(F.col("old_stage"), F.lit(""))))
 
-    rows = hot_key_buckets(rows, "lead_id", "event_ts", cfg.hot_lead_rows, cfg.hot_bucket_hours, cfg.max_hot_leads)
+    # the creation row comes first even if the card says that it was created after its first move
     rows = rows.withColumn("_eid", F.coalesce(F.col("event_id"), F.lit("")))
-    steps = ordered_steps(rows, "lead_id", ["event_ts", "kind", "_eid"], ["event_ts", "pipeline", "new_stage"],
-                          prefix="h_")
-    precedes = F.col("creation_ts").isNotNull() & (F.col("creation_ts") <= F.col("event_ts"))
-    seq = F.when(F.col("kind") == 0, F.lit(0)).otherwise(F.col("h_pos") - F.when(precedes, 1).otherwise(0))
+    order = ["kind", "event_ts", "_eid"]
+    rows = range_buckets(rows, [F.col(c) for c in ["lead_id", *order]])
+    steps = ordered_steps(rows, "lead_id", order, ["event_ts", "pipeline", "new_stage"], prefix="h_")
+    seq = F.col("h_pos") - F.when(F.col("creation_ts").isNotNull(), 1).otherwise(0)
     tags_text = F.when(F.size(F.col("tag_list")) > 0, F.array_join(F.col("tag_list"), ", "))
     return steps.select(
         "lead_id", seq.cast("int").alias("seq"), "event_ts", "pipeline", "previous_stage", "new_stage",
@@ -119,8 +118,8 @@ def published(history: DataFrame) -> DataFrame:
 def cut_history(history: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     """History as of a cutoff: rows up to it, tags moved to the last kept row.
 
-    Kept rows are a prefix of each lead's (event_ts, seq) order, so their
-    positions and previous values stand; only the last-row marks change.
+    Kept rows are the first ones of each lead, so their positions and previous
+    values stand; only the last-row marks change.
     """
     kept = history.where(F.col("event_ts") <= ntz(cutoff))
     last_pos = kept.groupBy("lead_id").agg(F.max("row_pos").alias("_last"))

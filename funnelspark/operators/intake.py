@@ -74,11 +74,9 @@ def _row_is_nonempty(cells: Column) -> Column:
 def distinct_rows(cells: DataFrame) -> DataFrame:
     """One row per (file, sheet, row); repeated exports of a row are copies.
 
-    Rows are first clustered by file and sheet so the de-duplication and the
-    header search that follows share one shuffle.
+    The rows of one workbook spread over all tasks.
     """
-    return (cells.repartition("file_id", "sheet")
-            .dropDuplicates(["file_id", "sheet", "row_no"]))
+    return cells.dropDuplicates(["file_id", "sheet", "row_no"])
 
 
 def sheet_headers(rows: DataFrame) -> DataFrame:
@@ -217,9 +215,9 @@ def kept_rows(rows: DataFrame) -> DataFrame:
 def source_extract(rows: DataFrame) -> DataFrame:
     """Kept intake rows of each source in intake order (effective day, file path, row)."""
     kept = kept_rows(rows).withColumn("_day", F.to_date("effective_ts"))
-    ranked = ordered_position(kept, ["source"], [("_day", True), ("path", True)],
-                              [F.col("row_no").asc()], "position")
-    return ranked.select("source", "file_id", "row_no", "lead_text", "effective_ts", "used_fallback",
+    ranked = ordered_position(kept, ["source"], [F.asc_nulls_last("_day"), F.asc_nulls_last("path"), F.asc("row_no")],
+                              "position")
+    return ranked.select("source", "file_id", "sheet", "row_no", "lead_text", "effective_ts", "used_fallback",
                          "status", F.col("position").cast("long"))
 
 
@@ -261,11 +259,13 @@ def build_cohort(rows: DataFrame) -> DataFrame:
 
 
 def cohort_period(cohort: DataFrame) -> DataFrame:
+    """First and last cohort day and the number of leads; evaluating it for an empty cohort fails."""
+    empty = F.raise_error(F.lit("the cohort has no leads, so it has no period")).cast("long")
     return cohort.agg(
         F.to_date(F.min("cohort_ts")).alias("first_day"),
         F.to_date(F.max("cohort_ts")).alias("last_day"),
         F.count(F.lit(1)).alias("leads"),
-    )
+    ).withColumn("leads", F.when(F.col("leads") > 0, F.col("leads")).otherwise(empty))
 
 
 def daily_intake(cohort: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
-"""Skew-safe ordered operators: per-group step numbering and global positions.
+"""Ordered operators that no single key can slow down: step numbers and positions.
 
-A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one
-task.  A CRM test or robot lead can own a large share of all events, so ordered
-work per lead is split: rows of *hot* keys (found by a cheap partial aggregate)
-are cut into time buckets, each bucket is numbered on its own, and a small
-per-bucket summary carries the offsets and the neighbouring rows across bucket
-edges.  Cold keys keep a single bucket.  Results are exact either way.
+A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one task, and a CRM test
+lead can own a large share of all events.  So rows are range-partitioned by key and order, whatever
+the key's size: a large key spreads over several partitions, each is numbered on its own, and a small
+summary with one row for each key and partition carries offsets and neighbouring rows across the edges.
 """
 
 from __future__ import annotations
@@ -13,34 +11,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelspark.session import checkpoint_dir
+
 BUCKET = "_bucket"
 
 
-def hot_key_buckets(df: DataFrame, key: str, ts_col: str, threshold: int,
-                    bucket_hours: int = 24, max_hot: int = 10_000) -> DataFrame:
-    """Add ``_bucket``: 0 for ordinary keys, hours-since-epoch / ``bucket_hours`` for hot ones.
+def range_buckets(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` in ranges of ``order``, with each row's range number as ``_bucket``.
 
-    Hot keys have more than ``threshold`` rows.  The hot list is capped at the
-    ``max_hot`` heaviest keys so it can always be broadcast; keys beyond the cap
-    simply keep one bucket, which changes no result.
+    The rows are written to the shared checkpoint folder once, since a second evaluation could draw
+    other range bounds.
     """
-    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-           .where(F.col("_rows") > F.lit(threshold))
-           .orderBy(F.desc("_rows")).limit(max_hot)
-           .select(key, F.lit(True).alias("_hot")))
-    bucket = F.floor(F.timestamp_diff("HOUR", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
-                                      F.col(ts_col)) / F.lit(bucket_hours))
-    return (df.join(F.broadcast(hot), key, "left")
-            .withColumn(BUCKET, F.when(F.col("_hot"), F.coalesce(bucket, F.lit(-1))).otherwise(F.lit(0)).cast("long"))
-            .drop("_hot"))
+    checkpoint_dir(df.sparkSession)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(ranges, *order).withColumn(BUCKET, F.spark_partition_id().cast("long")).checkpoint()
 
 
 def ordered_steps(df: DataFrame, key: str, order: list[str], carry: list[str],
                   prefix: str = "") -> DataFrame:
     """Number rows within ``key`` by ``order`` and attach neighbour values.
 
-    ``df`` must carry ``_bucket`` (see :func:`hot_key_buckets`), and the bucket
-    order must agree with ``order``.  Adds ``{prefix}pos`` (1-based),
+    ``df`` must carry ``_bucket`` from :func:`range_buckets` over ``key`` and ``order``.  Adds ``{prefix}pos`` (1-based),
     ``{prefix}total`` (rows of the key), and ``{prefix}prev_<c>`` /
     ``{prefix}next_<c>`` for each column in ``carry``.
     """
@@ -76,27 +67,14 @@ def ordered_steps(df: DataFrame, key: str, order: list[str], carry: list[str],
     return out.drop("_off", "_prev_last", "_next_first", "_rn", "_cnt")
 
 
-def ordered_position(df: DataFrame, part: list[str], coarse: list[tuple[str, bool]],
-                     fine: list[Column], name: str) -> DataFrame:
-    """Dense 1-based position within ``part`` ordered by ``coarse`` then ``fine``.
-
-    ``coarse`` columns (name, ascending) define groups whose sizes are counted
-    in a small summary; a running sum over that summary gives each group's
-    offset and a window inside each group numbers its rows.  No task ever holds
-    more than one coarse group, so a huge partition (an advisor, a source) is
-    still numbered in parallel.  Coarse keys may be null (nulls sort last).
-    """
-    keys = [c for c, _ in coarse]
-    counts = df.groupBy(*part, *keys).agg(F.count(F.lit(1)).alias("_n"))
-    sort = []
-    for c, asc in coarse:
-        sort.append(F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last())
-    w = (Window.partitionBy(*part).orderBy(*sort) if part else Window.orderBy(*sort)) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*part, *keys,
-                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in part + keys], "_off")
-    cond = [df[c].eqNullSafe(offsets[f"_o_{c}"]) for c in part + keys]
-    joined = df.join(offsets, cond).drop(*[f"_o_{c}" for c in part + keys])
-    wg = Window.partitionBy(*part, *keys).orderBy(*fine)
-    return joined.withColumn(name, F.col("_off") + F.row_number().over(wg)).drop("_off")
+def ordered_position(df: DataFrame, part: list[str], order: list[Column], name: str) -> DataFrame:
+    """Dense 1-based position within ``part`` (or among all rows) by ``order``."""
+    rows = range_buckets(df, [*(F.col(c) for c in part), *order])
+    counts = rows.groupBy(*part, BUCKET).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*part).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*(F.col(c).alias(f"_o_{c}") for c in [*part, BUCKET]),
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    same = [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in [*part, BUCKET]]
+    number = F.row_number().over(Window.partitionBy(*part, BUCKET).orderBy(*order))
+    return (rows.join(offsets, same).withColumn(name, F.col("_off") + number)
+            .drop("_off", BUCKET, *(f"_o_{c}" for c in [*part, BUCKET])))

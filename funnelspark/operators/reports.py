@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from funnelspark import config as C
 from funnelspark.functions import date_lit, fold, fold_py, round_half_even
+from funnelspark.operators.ordering import ordered_position
 
 TOTAL = "TOTAL"
 COUNT_COLUMNS = ["won", "oferta", "oferta_en_espera", "documentacion", "capturado", "lead_perdido",
@@ -127,16 +128,12 @@ def unlisted_statuses(state: DataFrame, allowed: tuple[str, ...]) -> DataFrame:
 
 
 def general_detail(rows: DataFrame, state: DataFrame, leaderboard: DataFrame) -> DataFrame:
-    from funnelspark.operators.ordering import ordered_position
     rank = F.broadcast(leaderboard.where(F.col("advisor_name") != TOTAL).select("advisor_name", "rank"))
     s = state.select("lead_id", "pipeline", "created_ts", "business_status", "ruling_date", "loss_reason",
                      "last_move_ts", "elapsed_text", "total_moves", "route", "mailbox", "origin")
     d = rows.select("advisor_name", "lead_id", "current_stage", "category", "is_won", "amount") \
         .join(s, "lead_id").join(rank, "advisor_name", "left")
-    # global order (rank, lead): counted in groups of 1024 consecutive lead ids
-    d = d.withColumn("_blk", F.floor(F.col("lead_id") / F.lit(1024)))
-    d = ordered_position(d, [], [("rank", True), ("_blk", True)], [F.col("lead_id").asc(), F.col("advisor_name")],
-                         "position")
+    d = ordered_position(d, [], [F.asc_nulls_last("rank"), F.asc("lead_id"), F.asc("advisor_name")], "position")
     return d.select("advisor_name", "lead_id", "current_stage", "category", "is_won", "pipeline", "created_ts",
                     "business_status", "ruling_date", "loss_reason", "last_move_ts", "elapsed_text", "total_moves",
                     "route", "mailbox", "origin", "amount", F.col("position").cast("long"))

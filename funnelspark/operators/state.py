@@ -107,6 +107,6 @@ def advisor_rows(state: DataFrame, leads: DataFrame, roster: DataFrame, credit:
     m = m.where(keep | F.array_contains(F.coalesce(F.col("_credit"), F.array().cast("array<string>")), F.col("_fa")))
     rows = m.select("advisor_name", "lead_id").join(state, "lead_id")
     rows = rows.withColumn("_cat", category_rank(F.col("category")))
-    ranked = ordered_position(rows, ["advisor_name"], [("_cat", True), ("idle_days", False)],
-                              [F.col("lead_id").asc()], "row_pos")
+    ranked = ordered_position(rows, ["advisor_name"], [F.asc_nulls_last("_cat"), F.desc_nulls_last("idle_days"),
+                                                       F.asc("lead_id")], "row_pos")
     return ranked.withColumn("row_pos", F.col("row_pos").cast("int")).drop("_cat")

@@ -24,7 +24,7 @@ from funnelspark.config import DEFAULT, FunnelConfig
 from funnelspark.operators import attribution as A
 from funnelspark.operators import crm, history, intake, reports, state
 from funnelspark.session import checkpoint_dir
-from funnelspark.sources.tables import Tables
+from funnelspark.sources.tables import Tables, table_files
 
 
 class Funnel:
@@ -35,6 +35,7 @@ class Funnel:
         self.t = Tables(spark, root)
         self._materialize = materialize
         self._run_dir: str | None = None
+        self.closed = False
         self._cut: dict = {}
 
     @property
@@ -45,6 +46,13 @@ class Funnel:
             self._run_dir = f"{base.rstrip('/')}/funnel-run-{uuid.uuid4().hex}"
         return self._run_dir
 
+    def close(self) -> None:
+        """Delete this run's folder.  DataFrames that came from the run can't be read afterwards."""
+        self.closed = True
+        if self._run_dir:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._run_dir)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def _keep(self, df: DataFrame, name: str | None = None) -> DataFrame:
         """Write ``df`` once to the run folder and continue from the written table."""
         if not self._materialize:
@@ -147,10 +155,10 @@ _RUNS: dict = {}
 
 
 def funnel(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> Funnel:
-    """The run context for (session, folder, settings), created once per session."""
-    key = (id(spark), root.rstrip("/"), cfg)
-    run = _RUNS.get(key)
-    if run is None or run.spark is not spark:
+    """The run context for (session, folder, settings), shared while the landed files stay the same."""
+    key, files = (root.rstrip("/"), cfg), table_files(spark, root)
+    run, seen = _RUNS.get(key, (None, None))
+    if run is None or run.spark is not spark or run.closed or seen != files:
         run = Funnel(spark, root, cfg)
-        _RUNS[key] = run
+        _RUNS[key] = (run, files)
     return run

@@ -102,7 +102,7 @@ def source_tables(run: Funnel) -> dict[str, DataFrame]:
     Column positions are resolved once per sheet header and then read from each row.
     """
     cfg = run.cfg
-    extract = intake.source_extract(run.intake_rows).select("source", "file_id", "row_no", "position")
+    extract = intake.source_extract(run.intake_rows).select("source", "file_id", "sheet", "row_no", "position")
     cells = intake.distinct_rows(run.t.intake_cells)
     heads = intake.sheet_headers(cells).select("file_id", "sheet", F.transform("names", lambda n: fold(n)).alias("fn"))
     out = {}
@@ -110,7 +110,7 @@ def source_tables(run: Funnel) -> dict[str, DataFrame]:
         idx = [F.array_position(F.col("fn"), F.lit(fold_py(name))).alias(f"_i{k}")
                for k, name in enumerate(s.output_columns)]
         h = heads.select("file_id", "sheet", *idx)
-        body = cells.join(h, ["file_id", "sheet"]).join(extract.where(F.col("source") == s.name), ["file_id", "row_no"])
+        body = cells.join(h, ["file_id", "sheet"]).join(extract.where(F.col("source") == s.name), ["file_id", "sheet", "row_no"])
         cols = [cell_text(F.when(F.col(f"_i{k}") > 0, F.get(F.col("cells"), (F.col(f"_i{k}") - 1).cast("int"))))
                 .alias(name) for k, name in enumerate(s.output_columns)]
         out[s.name] = body.select("position", *cols)
@@ -237,7 +237,8 @@ def write_report_package(run: Funnel, out_root: str, report_date: _dt.date, pref
     path = package_path(out_root, report_date, prefix)
     rows.write.mode("overwrite").partitionBy("advisor_name").parquet(f"{path}/state")
     reports.category_summary(rows).write.mode("overwrite").partitionBy("advisor_name").parquet(f"{path}/summary")
-    tl = analytics.timeline(run.history, lead_states, cutoff or cfg.as_of)
+    moves = history.cut_history(run.history, cutoff) if cutoff else run.history
+    tl = analytics.timeline(moves, lead_states, cutoff or cfg.as_of)
     tl.join(rows.select("advisor_name", "lead_id"), "lead_id").write.mode("overwrite") \
         .partitionBy("advisor_name").parquet(f"{path}/timeline")
     board = reports.effectiveness(rows, cfg.flag_gross_rate)

@@ -20,6 +20,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def table_files(spark: SparkSession, root: str) -> tuple:
+    """Name, size and time of every file of the landed tables, which tells whether any has changed."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in TABLES:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(hadoop)
+        for f in fs.listStatus(path) if fs.exists(path) else ():
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(found)
+
+
 class Tables:
     """Lazy accessors for the landed tables of one root folder."""
 

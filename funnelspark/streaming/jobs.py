@@ -14,6 +14,8 @@ On a cluster use the RocksDB state store provider for the de-duplication state.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,7 +169,7 @@ def card_upsert_merge(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAUL
     # export folders are few (one per export run); their names drive the batch loop
     batches = [r["_batch"] for r in leads.select("_batch").distinct().orderBy("_batch").collect()]
     table = spark.createDataFrame([], leads.drop("_batch").schema)
-    base = f"{run.run_dir}/card_table"
+    base = f"{run.run_dir}/card_table-{uuid.uuid4().hex}"
     for i, b in enumerate(batches + batches[-1:]):
         merged = merge_cards(table, leads.where(F.col("_batch") == b).drop("_batch"))
         merged.write.parquet(f"{base}/v={i}")

@@ -1,49 +1,69 @@
 """Incremental history refresh as export batches land.
 
-Each batch (one export folder of events or cards) touches a set of leads: the
-leads its records name.  Only those leads' history is rebuilt, from every
-export applied so far; all other leads keep their rows.  Each refreshed table
-is written as a new version and becomes visible only when complete, so a
-stopped refresh resumes from the last complete version, and re-applying a
-batch rebuilds the same rows.  After all batches, in any order, the table
-equals a full build.
+Each batch (one export folder of events or cards) touches the cohort leads that its records name.
+Only those leads' history is rebuilt, from every export applied so far, and appended; the other leads
+keep their rows.  A small list of touched leads is written after the rows and makes them count: a
+lead's history is what the latest batch that lists it wrote.  So a batch appears at once or not at
+all, a stopped refresh goes on with the first batch without a list, and after all batches, in any
+order, the table equals a full build.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.config import DEFAULT, FunnelConfig
 from funnelspark.operators import crm, history
-from funnelspark.streaming.jobs import export_folder, read_versioned
+from funnelspark.plans.jobs import path_exists
+from funnelspark.streaming.jobs import export_folder
 
 REFRESH_COLUMNS = ["lead_id", "seq", "event_ts", "pipeline", "previous_stage", "new_stage", "days_in_previous"]
-REFRESH_SCHEMA = ("lead_id bigint, seq int, event_ts timestamp_ntz, pipeline string, previous_stage string, "
-                  "new_stage string, days_in_previous double")
 
 
-def rebuild_leads(spark: SparkSession, cohort: DataFrame, cards_raw: DataFrame, events_raw: DataFrame,
-                  pipelines: DataFrame, users: DataFrame, touched: DataFrame, cfg: FunnelConfig) -> DataFrame:
-    """History rows of the ``touched`` leads from the exports applied so far."""
-    cards = crm.decode_cards(crm.latest_cards(cards_raw.join(touched, "lead_id", "left_semi")), users,
-                             cfg.utc_offset_hours)
-    ev_raw = events_raw.join(touched.withColumnRenamed("lead_id", "entity_id"), "entity_id", "left_semi")
-    events = crm.funnel_events(ev_raw, cards_raw.join(touched, "lead_id", "left_semi"), cfg.utc_offset_hours)
-    leads = history.history_leads(cohort, cards, cfg.period_to)
-    built = history.build_history(leads, events, crm.stage_catalog(pipelines), pipelines, cfg)
-    return built.select(*REFRESH_COLUMNS)
+class HistoryTable:
+    """Stage history under ``path``, refreshed export batch by export batch."""
+
+    def __init__(self, spark: SparkSession, path: str, cfg: FunnelConfig = DEFAULT):
+        self.spark, self.path, self.cfg = spark, path, cfg
+
+    def applied(self, batch: str) -> bool:
+        return path_exists(self.spark, f"{self.path}/touched/{self._part(batch)}/_SUCCESS")
+
+    @staticmethod
+    def _part(batch: str) -> str:
+        return "batch=" + batch.replace("/", "-")
+
+    def apply(self, step: int, batch: str, cohort: DataFrame, cards: DataFrame, events: DataFrame,
+              pipelines: DataFrame, users: DataFrame) -> None:
+        """Rebuild the cohort leads that ``batch`` names.
 
+        ``cards`` and ``events`` hold all records applied so far and those of the batch, with their
+        ``_batch``; ``step`` grows from batch to batch.  A batch that was applied before is skipped.
+        """
+        if self.applied(batch):
+            return
+        named = (cards.where(F.col("_batch") == batch).select("lead_id")
+                 .union(events.where(F.col("_batch") == batch).select("entity_id")))
+        touched = cohort.select("lead_id").join(named, "lead_id", "left_semi").checkpoint()
+        own_cards = cards.join(touched, "lead_id", "left_semi").drop("_batch")
+        own_events = events.join(touched.withColumnRenamed("lead_id", "entity_id"), "entity_id", "left_semi").drop("_batch")
+        decoded = crm.decode_cards(crm.latest_cards(own_cards), users, self.cfg.utc_offset_hours)
+        rows = history.build_history(
+            history.history_leads(cohort, decoded, self.cfg.period_to),
+            crm.funnel_events(own_events, own_cards, self.cfg.utc_offset_hours),
+            crm.stage_catalog(pipelines), pipelines, self.cfg)
+        rows.select(*REFRESH_COLUMNS, F.lit(step).alias("step")).write.mode("overwrite").parquet(
+            f"{self.path}/rows/{self._part(batch)}")
+        touched.withColumn("step", F.lit(step)).write.mode("overwrite").parquet(
+            f"{self.path}/touched/{self._part(batch)}")
 
-def apply_batch(spark: SparkSession, table: str, version: int, cohort: DataFrame, cards_raw: DataFrame,
-                events_raw: DataFrame, pipelines: DataFrame, users: DataFrame, batch_cards: DataFrame,
-                batch_events: DataFrame, cfg: FunnelConfig) -> None:
-    touched = batch_cards.select("lead_id").unionByName(
-        batch_events.select(F.col("entity_id").alias("lead_id"))).distinct()
-    current = read_versioned(spark, table, REFRESH_SCHEMA)
-    kept = current.join(touched, "lead_id", "left_anti")
-    fresh = rebuild_leads(spark, cohort, cards_raw, events_raw, pipelines, users, touched, cfg)
-    kept.unionByName(fresh).write.mode("overwrite").parquet(f"{table}/v={version}")
+    def read(self) -> DataFrame:
+        """The current history of all leads."""
+        latest = (self.spark.read.parquet(f"{self.path}/touched").groupBy("lead_id").agg(F.max("step").alias("step")))
+        return self.spark.read.parquet(f"{self.path}/rows").join(latest, ["lead_id", "step"]).select(*REFRESH_COLUMNS)
 
 
 def history_incremental_refresh(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
@@ -51,17 +71,12 @@ def history_incremental_refresh(spark: SparkSession, root: str, cfg: FunnelConfi
     from funnelspark.plans.funnel import funnel
 
     run = funnel(spark, root, cfg)
-    cards_all = run.t.crm_leads.withColumn("_batch", export_folder())
-    events_all = run.t.crm_events.withColumn("_batch", export_folder())
-    batches = sorted({r["_batch"] for r in cards_all.select("_batch").distinct().collect()}
-                     | {r["_batch"] for r in events_all.select("_batch").distinct().collect()})
-    table = f"{run.run_dir}/history_refresh"
-    applied: list[str] = []
-    for version, b in enumerate(batches):
-        applied.append(b)
-        cards_raw = cards_all.where(F.col("_batch").isin(applied)).drop("_batch")
-        events_raw = events_all.where(F.col("_batch").isin(applied)).drop("_batch")
-        apply_batch(spark, table, version, run.cohort, cards_raw, events_raw, run.t.crm_pipelines,
-                    run.t.crm_users, cards_all.where(F.col("_batch") == b), events_all.where(F.col("_batch") == b),
-                    cfg)
-    return read_versioned(spark, table, REFRESH_SCHEMA)
+    cards = run.t.crm_leads.withColumn("_batch", export_folder())
+    events = run.t.crm_events.withColumn("_batch", export_folder())
+    # export folders are few, one for each export run; their names drive the loop
+    batches = [r["_batch"] for r in cards.select("_batch").union(events.select("_batch")).distinct().orderBy("_batch").collect()]
+    table = HistoryTable(spark, f"{run.run_dir}/history_refresh-{uuid.uuid4().hex}", cfg)
+    for step, batch in enumerate(batches):
+        so_far = F.col("_batch") <= batch
+        table.apply(step, batch, run.cohort, cards.where(so_far), events.where(so_far), run.t.crm_pipelines, run.t.crm_users)
+    return table.read()

@@ -1,4 +1,4 @@
-"""The bucketed numbering must equal a plain per-key window, hot keys included."""
+"""Numbering in ranges must equal a plain per-key window, hot keys included."""
 
 import datetime as dt
 import random
@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from funnelspark.operators.ordering import hot_key_buckets, ordered_position, ordered_steps
+from funnelspark.operators.ordering import ordered_position, ordered_steps, range_buckets
 
 
 def _events(spark):
@@ -24,7 +24,7 @@ def _events(spark):
 
 def test_ordered_steps_matches_window(spark):
     df = _events(spark)
-    split = ordered_steps(hot_key_buckets(df, "k", "ts", threshold=50, bucket_hours=24),
+    split = ordered_steps(range_buckets(df, [F.col("k"), F.col("ts"), F.col("id")]),
                           "k", ["ts", "id"], ["ts", "val"])
     w = Window.partitionBy("k").orderBy("ts", "id")
     brute = df.select("k", "ts", "id", F.row_number().over(w).alias("pos"),
@@ -39,7 +39,14 @@ def test_ordered_steps_matches_window(spark):
 
 def test_ordered_position_matches_row_number(spark):
     df = _events(spark).withColumn("day", F.to_date("ts"))
-    got = ordered_position(df, ["val"], [("day", False)], [F.col("ts"), F.col("id")], "position")
+    got = ordered_position(df, ["val"], [F.desc_nulls_last("day"), F.col("ts"), F.col("id")], "position")
     w = Window.partitionBy("val").orderBy(F.col("day").desc_nulls_last(), "ts", "id")
     brute = df.withColumn("position", F.row_number().over(w).cast("long"))
     assert got.select(*brute.columns).exceptAll(brute).count() == 0
+
+
+def test_ordered_position_over_all_rows(spark):
+    got = ordered_position(_events(spark), [], [F.col("ts"), F.col("id"), F.col("k")], "position")
+    rows = got.orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, 603))
+    assert [(r.ts, r.id) for r in rows] == sorted((r.ts, r.id) for r in rows)
