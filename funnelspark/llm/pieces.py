@@ -27,9 +27,9 @@ LITERAL = "\ud801"  # stands for the sign BLANK in a text; no valid text holds i
 #: single digits.  The few vocabulary pieces that cross such a cut are not used.
 WORD = re.compile(
     rf"{BLANK}*[^\W\d_]{{1,500}}|{BLANK}*\d|{BLANK}*_+|{BLANK}*[^\w{BLANK}]{{1,500}}|{BLANK}+|.", re.DOTALL)
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 19
 FILTER_BITS = 21
-KNOWN_CHARS = 600_000
+KNOWN_CHARS = 400_000
 
 
 class Lattice:
@@ -45,10 +45,6 @@ class Lattice:
         self.byte_ids = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         special = {*self.byte_ids, *(i for i in ids if sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))}
         plain = sorted((i for i in ids if i not in special), key=lambda i: -sp.get_score(i))
-        self.bytes = [b"" if i in special else sp.id_to_piece(i).replace(BLANK, " ").encode() for i in ids]
-        for value, i in enumerate(self.byte_ids):
-            self.bytes[i] = bytes([value])
-
         self.rare = -sharpness * np.log(len(plain) + 3.0)
         used = [(sp.id_to_piece(i), i, -sharpness * np.log(rank + 3.0)) for rank, i in enumerate(plain)]
         used = [x for x in used if (m := WORD.match(x[0])) and m[0] == x[0]]
@@ -63,7 +59,7 @@ class Lattice:
         self.known: dict[str, int] = {}  # words filtered before and kept, up to KNOWN_CHARS characters
         self.kept, self.sizes = 0, np.zeros(0, np.int64)
         width = (KNOWN_CHARS, self.longest)
-        self.filtered = [np.empty(KNOWN_CHARS, np.uint64), np.empty(width, np.int32), np.empty(width, np.float32)]
+        self.filtered = [np.empty(KNOWN_CHARS, np.uint64), np.empty(width, np.int32), np.empty(width, np.uint16)]
 
     def with_words(self, fresh: dict[str, int]) -> list[np.ndarray]:
         """Word sizes, and characters, pieces and shares, of the known words followed by ``fresh`` ones."""
@@ -120,7 +116,7 @@ def longer_key(keys: np.ndarray, chars: np.ndarray) -> np.ndarray:
 
 def filter_forward(lattice: Lattice, chars: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each character of the joined words: the piece of each length that can end there, and the
-    running share of the weight that these pieces carry."""
+    running share of the weight that these pieces carry, in 65,535ths."""
     place = np.arange(len(chars)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     ids, weights = lattice.edges(chars, place)
     total = np.zeros(len(chars), np.float32)
@@ -135,7 +131,7 @@ def filter_forward(lattice: Lattice, chars: np.ndarray, sizes: np.ndarray) -> tu
         total[own] = top[:, 0] + np.log(running[:, -1])
         weights[own, :width] = running / running[:, -1:]
         weights[own, width:] = 1.0
-    return ids, weights
+    return ids, np.rint(weights * 65535).astype(np.uint16)
 
 
 def sample_backward(lattice: Lattice, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,8 +145,9 @@ def sample_backward(lattice: Lattice, words: list[str], seeds: np.ndarray) -> tu
     left, active = size.copy(), np.arange(len(words))
     while len(active):
         at = starts[active] + left[active] - 1
-        chance = (mix64(seeds[active] + left[active].astype(np.uint64)) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
-        taken = (shares[at] > chance[:, None]).argmax(axis=1)
+        bits = mix64(seeds[active] + left[active].astype(np.uint64)) >> np.uint64(32)
+        chance = (bits * np.uint64(65535) >> np.uint64(32)).astype(np.uint16)  # 0 to 65534
+        taken = np.count_nonzero(shares[at] <= chance[:, None], axis=1)
         piece = ids[at, taken]
         drawn[begins[active] + left[active] - 1] = np.where(piece < 0, -2 - chars[at].astype(np.int64), piece)
         left[active] -= taken + 1
@@ -166,6 +163,15 @@ def sample_backward(lattice: Lattice, words: list[str], seeds: np.ndarray) -> tu
     return out.astype(np.int32), np.add.reduceat(counts, begins)
 
 
+@cache
+def piece_bytes(model: str) -> list[bytes]:
+    """What each piece id stands for in a decoded text; nothing for control pieces."""
+    sp = sentencepiece.SentencePieceProcessor(model_file=model)
+    return [bytes([int(sp.id_to_piece(i)[1:-1], 16)]) if sp.is_byte(i) else
+            b"" if sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i) else
+            sp.id_to_piece(i).replace(BLANK, " ").encode() for i in range(sp.get_piece_size())]
+
+
 @cache
 def load_lattice(model: str, sharpness: float) -> Lattice:
     return Lattice(model, sharpness)
@@ -215,7 +221,7 @@ def decode(ids: Column, model: str) -> Column:
 
     @pandas_udf("string")
     def joined(rows: pd.Series) -> pd.Series:
-        piece = load_lattice(model, 1.0).bytes.__getitem__
+        piece = piece_bytes(model).__getitem__
         texts = [None if r is None else b"".join(map(piece, r.tolist())).decode("utf-8", "replace") for r in rows]
         return pd.Series([t and t.removeprefix(" ") for t in texts], dtype=object)
 
