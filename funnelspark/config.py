@@ -92,6 +92,8 @@ NO_CAPACITY_REASONS = ("sin capacidad", "ley 97", "sin nomina/no vigente")
 # A raw stage name containing this marks a lead deferred to a later period.
 DEFERRED_MARK = "20"
 DEFAULT_CATEGORY = "SIN CAPACIDAD"
+# Categories in which an advisor still has work to do.
+OPEN_CATEGORIES = ("OFERTA", "OFERTA EN ESPERA", "DOCUMENTACION", "CAPTURADO")
 NOT_CLOSABLE = ("SIN CAPACIDAD", "BIMESTRE")
 
 # Card custom fields the funnel reads.

@@ -217,3 +217,21 @@ def unknown_stage_events(fevents: DataFrame, catalog: DataFrame) -> DataFrame:
     ).select("event_id", "lead_id", "s.*").where(F.col("status_id").isNotNull())
     named = name_stages(sides, catalog, "status_id", "pipeline_id", "x_")
     return named.where(F.col("x_stage").isNull()).select("event_id", "side", "lead_id", "status_id", "pipeline_id")
+
+
+def stage_drift(cards: DataFrame, fevents: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Leads whose card shows another stage than their latest status change (else their first creation event)."""
+    after = F.struct("event_ts", "event_id", "after_status_id", "after_pipeline_id")
+    events = fevents.groupBy("lead_id").agg(
+        F.max(F.when(F.col("type") == "lead_status_changed", after)).alias("moved"),
+        F.min(F.when(F.col("type") == "lead_added", after)).alias("added"))
+    events = events.select("lead_id", F.coalesce("moved", "added").alias("e")).where("e.after_status_id IS NOT NULL")
+    both = cards.select("lead_id", F.col("pipeline_id").alias("card_pipeline_id"), F.col("status_id").alias("card_status_id")).join(
+        events.select("lead_id", F.col("e.after_pipeline_id").alias("event_pipeline_id"),
+                      F.col("e.after_status_id").alias("event_status_id"), "e.event_ts"), "lead_id")
+    other = ~F.col("card_status_id").eqNullSafe(F.col("event_status_id")) | (
+        F.col("event_pipeline_id").isNotNull() & ~F.col("card_pipeline_id").eqNullSafe(F.col("event_pipeline_id")))
+    named = name_stages(both.where(other), catalog, "card_status_id", "card_pipeline_id", "card_")
+    named = name_stages(named, catalog, "event_status_id", "event_pipeline_id", "event_")
+    return named.select("lead_id", "card_pipeline_id", "card_status_id", "card_stage", "event_pipeline_id", "event_status_id",
+                        "event_stage", "event_ts")

@@ -110,6 +110,30 @@ def daily_sales(rows: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(18,2)").alias("amount")))
 
 
+def package_figures(rows: DataFrame, day: _dt.date) -> DataFrame:
+    """Won, closable and total leads, rates, amount granted and the day's sales per advisor and in TOTAL."""
+    sold = F.to_date("first_won_ts") == date_lit(day)
+
+    def money(counts: Column) -> Column:
+        return F.coalesce(F.sum(F.when(counts, F.col("amount"))), F.lit(0)).cast("decimal(18,2)")
+
+    sums = rows.rollup("advisor_name").agg(
+        money(F.col("category") == "GANADOS").alias("amount_total"), F.count_if(sold).alias("day_sales"),
+        money(sold).alias("day_amount"), F.grouping("advisor_name").alias("_g"))
+    sums = sums.withColumn("advisor_name", F.when(F.col("_g") == 1, TOTAL).otherwise(F.col("advisor_name"))).drop("_g")
+    return (effectiveness(rows).select("advisor_name", "won", "closable", "total", "net_rate", "gross_rate")
+            .join(sums, "advisor_name"))
+
+
+def idle_leads(rows: DataFrame, state: DataFrame, min_days: float) -> DataFrame:
+    """Open leads that have not moved for more than ``min_days``, longest idle first for each advisor."""
+    idle = rows.where(F.col("category").isin(*C.OPEN_CATEGORIES) & (F.col("idle_days") > min_days)).select(
+        "advisor_name", "lead_id", "current_stage", "category", "idle_days")
+    ranked = ordered_position(idle, ["advisor_name"], [F.desc("idle_days"), F.asc("lead_id")], "idle_rank")
+    return ranked.join(state.select("lead_id", "last_move_ts"), "lead_id").select(
+        "advisor_name", "lead_id", "current_stage", "category", "last_move_ts", "idle_days", F.col("idle_rank").cast("int"))
+
+
 def double_counted(rows: DataFrame, roster: DataFrame) -> DataFrame:
     pos = F.broadcast(roster.select("advisor_name", F.col("position").cast("int").alias("p")))
     r = rows.select("lead_id", "advisor_name").distinct().join(pos, "advisor_name", "left")

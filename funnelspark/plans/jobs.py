@@ -11,6 +11,7 @@ leads does not keep an old part.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
 # ------------------------------------------------------------------ manifest
 
 def append_manifest(spark: SparkSession, out_root: str, job: str, period_from: _dt.date, period_to: _dt.date,
@@ -222,19 +230,29 @@ def package_path(out_root: str, report_date: _dt.date, prefix: str) -> str:
     return f"{out_root}/packages/date={report_date.isoformat()}/prefix={prefix}"
 
 
+def published_package(spark: SparkSession, out_root: str, report_date: _dt.date, prefix: str) -> str:
+    """Folder of the package's latest complete version."""
+    base = package_path(out_root, report_date, prefix)
+    versions = [v for v in list_folder(spark, base) if path_exists(spark, f"{base}/{v}/complete/_SUCCESS")]
+    return f"{base}/{max(versions)}" if versions else base
+
+
 def write_report_package(run: Funnel, out_root: str, report_date: _dt.date, prefix: str,
-                         cutoff: _dt.datetime | None = None) -> str:
+                         cutoff: _dt.datetime | None = None, statuses: tuple[str, ...] | None = None) -> str:
     """Per-advisor state, summary and timeline plus the general tables, as one dated package.
 
-    Live mode by default; with ``cutoff`` the package is built as of that time.
-    The package path is overwritten as a whole.
+    Live mode by default; with ``cutoff`` the package is built as of that time.  With ``statuses``
+    every table covers only leads that carry one of these business statuses.  The tables go to a new
+    version folder, which readers see once all of them are written.
     """
     spark, cfg = run.spark, run.cfg
     rows = run.advisor_cutoff(cutoff) if cutoff else run.advisor_live
     lead_states = run.state_cutoff(cutoff) if cutoff else run.state_live
+    if statuses is not None:
+        rows = rows.join(quality.status_leads(run.history, statuses), "lead_id", "left_semi")
     if not rows.limit(1).collect():
         raise ValueError("no advisor has report leads for this package")
-    path = package_path(out_root, report_date, prefix)
+    path = f"{package_path(out_root, report_date, prefix)}/version-{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     rows.write.mode("overwrite").partitionBy("advisor_name").parquet(f"{path}/state")
     reports.category_summary(rows).write.mode("overwrite").partitionBy("advisor_name").parquet(f"{path}/summary")
     moves = history.cut_history(run.history, cutoff) if cutoff else run.history
@@ -246,12 +264,42 @@ def write_report_package(run: Funnel, out_root: str, report_date: _dt.date, pref
     reports.amount_granted(rows).write.mode("overwrite").parquet(f"{path}/amount")
     reports.sales_of_day(rows, lead_states, cfg.sales_day).write.mode("overwrite").parquet(f"{path}/sales")
     reports.general_detail(rows, lead_states, board).write.mode("overwrite").parquet(f"{path}/detail")
+    spark.range(1).write.parquet(f"{path}/complete")
     return path
 
 
+#: Business statuses of the leads in each standing package.
+STATUS_PACKAGES = {
+    "sin_restringido_": ("COMPRA MAYOR", "COMPRA MENOR", "NUEVO MAYOR", "NUEVO MENOR"),
+    "solo_restringido_": ("RESTRINGIDA",),
+}
+
+
+def status_report_packages(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the cutoff package of each choice of business statuses and return their key figures.
+
+    A choice that no advisor's lead carries is left out.
+    """
+    from funnelspark.plans.funnel import funnel
+
+    run = funnel(spark, root)
+    day, out_root = run.cfg.cutoff.date(), out_root or f"{run.run_dir}/reports"
+    figures = []
+    for prefix, statuses in STATUS_PACKAGES.items():
+        try:
+            path = write_report_package(run, out_root, day, prefix, run.cfg.cutoff, statuses)
+        except ValueError:
+            continue
+        figures.append(reports.package_figures(spark.read.parquet(f"{path}/state"), day)
+                       .select(F.lit(prefix).alias("package"), "*"))
+    if not figures:
+        raise ValueError("no package has any lead")
+    return functools.reduce(DataFrame.unionByName, figures)
+
+
 def read_package_states(spark: SparkSession, out_root: str, report_date: _dt.date, prefix: str) -> DataFrame:
     """All advisors' state parts of one package, aligned by name; category recomputed, won backfilled."""
-    path = f"{package_path(out_root, report_date, prefix)}/state"
+    path = f"{published_package(spark, out_root, report_date, prefix)}/state"
     df = spark.read.option("mergeSchema", "true").parquet(path)
     if "is_won" not in df.columns:
         df = df.withColumn("is_won", F.lit(None).cast("boolean"))

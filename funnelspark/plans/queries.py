@@ -3,8 +3,8 @@
 Every function reads the raw tables under ``root`` through the shared run
 context (:func:`funnelspark.plans.funnel.funnel`) with the default settings;
 pass another :class:`~funnelspark.config.FunnelConfig` to change the period,
-cutoff or lists.  Results are lazy DataFrames: nothing runs until the caller
-writes or collects them.
+cutoff or lists.  The first query of a run writes the tables that reports share;
+the report itself runs when the caller writes or collects it.
 """
 
 from __future__ import annotations
@@ -331,6 +331,28 @@ def stage_transition_matrix(spark: SparkSession, root: str, cfg: FunnelConfig =
     return analytics.transitions(funnel(spark, root, cfg).history)
 
 
+def pipeline_change_counts(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """How often leads move between pipelines, per lead and per pair of pipelines."""
+    return analytics.pipeline_changes(funnel(spark, root, cfg).history)
+
+
+def stage_win_rates(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """For each stage, how many leads that reached it went on to win, and how long that took."""
+    return analytics.win_rates(funnel(spark, root, cfg).history)
+
+
+def card_stage_drift(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """Leads whose card shows another stage than their events, which reports built on events misplace."""
+    f = funnel(spark, root, cfg)
+    return crm.stage_drift(f.cards, f.events, f.catalog)
+
+
+def advisor_idle_leads(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT, min_days: float = 7) -> DataFrame:
+    """Each advisor's open leads without a move for longer than ``min_days`` at the cutoff."""
+    f = funnel(spark, root, cfg)
+    return reports.idle_leads(f.advisor_cutoff(), f.state_cutoff(), min_days)
+
+
 def daily_sales_series(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """First wins and their amount per day and advisor."""
     return reports.daily_sales(funnel(spark, root, cfg).advisor_live)
