@@ -39,10 +39,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs)
+    """One document of each group of near duplicates, the one with the smallest doc_id.
+
+    Documents without a doc_id stay, as no group can name them.
+    """
+    groups = simhash.near_duplicates(docs.where("doc_id IS NOT NULL"))
     first = groups.select("component_id").distinct().withColumnRenamed("component_id", "doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return docs.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

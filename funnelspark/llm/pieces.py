@@ -52,10 +52,11 @@ class Lattice:
         keys = np.array([self.key(x[0]) for x in used])
         order = np.argsort(keys)
         self.keys = keys[order]
-        self.ids = np.array([x[1] for x in used])[order]
-        self.weights = np.array([x[2] for x in used])[order]
-        self.maybe = np.zeros(1 << FILTER_BITS, bool)  # most windows are no piece, which this tells fast
-        self.maybe[self.keys >> np.uint64(64 - FILTER_BITS)] = True
+        self.ids = np.array([x[1] for x in used], np.int32)[order]
+        self.weights = np.array([x[2] for x in used], np.float32)[order]
+        # keys go to slots by their first bits: where a slot's keys begin, and how many a slot has at most
+        slots = np.bincount(self.keys >> np.uint64(64 - FILTER_BITS), minlength=1 << FILTER_BITS)
+        self.maybe, self.begins, self.most = slots > 0, (np.cumsum(slots) - slots).astype(np.int32), slots.max()
         self.known: dict[str, int] = {}  # words filtered before and kept, up to KNOWN_CHARS characters
         self.kept, self.sizes = 0, np.zeros(0, np.int64)
         width = (KNOWN_CHARS, self.longest)
@@ -92,11 +93,14 @@ class Lattice:
             inside = place[ends] >= size - 1
             ends, keys = ends[inside], keys[inside]
             keys = longer_key(keys, chars[ends - size + 1])
-            maybe = np.flatnonzero(self.maybe[keys >> np.uint64(64 - FILTER_BITS)])
-            found = np.minimum(np.searchsorted(self.keys, keys[maybe]), len(self.keys) - 1)
-            hit = self.keys[found] == keys[maybe]
-            ids[ends[maybe[hit]], size - 1] = self.ids[found[hit]]
-            weights[ends[maybe[hit]], size - 1] = self.weights[found[hit]]
+            slots = keys >> np.uint64(64 - FILTER_BITS)
+            maybe = np.flatnonzero(self.maybe[slots])  # most windows are no piece
+            for step in range(self.most):
+                found = np.minimum(self.begins[slots[maybe]] + step, len(self.keys) - 1)
+                hit = self.keys[found] == keys[maybe]
+                at, found = ends[maybe[hit]], found[hit]
+                ids[at, size - 1], weights[at, size - 1] = self.ids[found], self.weights[found]
+                maybe = maybe[~hit]
         weights[ids[:, 0] < 0, 0] = self.rare
         return ids, weights
 
