@@ -198,23 +198,38 @@ def encode_texts(lattice: Lattice, texts: list[str], keys: np.ndarray, words_at_
     return np.split(np.concatenate([p[0] for p in parts]), ends[:-1])
 
 
+def encode_rows(texts: pd.Series, keys: pd.Series, model: str, sharpness: float) -> list:
+    """Sampled piece ids of a batch of texts, None for a null text."""
+    lattice, out = load_lattice(model, sharpness), [None] * len(texts)
+    known = np.flatnonzero(texts.notna())
+    texts, keys = texts.iloc[known], keys.iloc[known].to_numpy(np.int64).view(np.uint64)
+    for i, j in spans(texts.str.len(), SLICE_CHARS):
+        for row, ids in zip(known[i:j], encode_texts(lattice, list(texts.iloc[i:j]), keys[i:j]), strict=True):
+            out[row] = ids
+    return out
+
+
+def decode_row(ids: np.ndarray | None, model: str) -> str | None:
+    """The text of one row's piece ids, without the blank that encoding puts before it."""
+    if ids is None:
+        return None
+    return b"".join(map(piece_bytes(model).__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+
+
 def encode(text: Column, key: Column, model: str, sharpness: float = 1.0, seed: int = 0) -> Column:
-    """Piece ids of ``text`` (array of int), sampled from all its segmentations.
+    """A struct of ``piece_ids``, sampled from all segmentations of ``text``, and ``lossless``.
 
-    The same text, key and seed give the same ids on any cluster.  A null text gives null, an empty
-    one the piece of the leading blank.  ``model`` is the path of a SentencePiece model with byte
-    pieces that every executor can read; a larger ``sharpness`` favours frequent, long pieces.
+    ``lossless`` says whether decoding the ids gives back the text.  The same text, key and seed give
+    the same ids on any cluster.  A null text has null ids, an empty one the piece of the leading
+    blank.  ``model`` is the path of a SentencePiece model with byte pieces that every executor can
+    read; a larger ``sharpness`` favours frequent, long pieces.
     """
 
-    @pandas_udf("array<int>")
-    def sampled(texts: pd.Series, keys: pd.Series) -> pd.Series:
-        lattice, out = load_lattice(model, sharpness), [None] * len(texts)
-        known = np.flatnonzero(texts.notna())
-        texts, keys = texts.iloc[known], keys.iloc[known].to_numpy(np.int64).view(np.uint64)
-        for i, j in spans(texts.str.len(), SLICE_CHARS):
-            for row, ids in zip(known[i:j], encode_texts(lattice, list(texts.iloc[i:j]), keys[i:j]), strict=True):
-                out[row] = ids
-        return pd.Series(out, dtype=object)
+    @pandas_udf("piece_ids array<int>, lossless boolean")
+    def sampled(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
+        ids = encode_rows(texts, keys, model, sharpness)
+        same = [i is None or decode_row(i, model) == t for i, t in zip(ids, texts, strict=True)]
+        return pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "lossless": same})
 
     # so marked, Spark keeps the result instead of encoding again for every use of it
     return sampled.asNondeterministic()(text, F.xxhash64(F.lit(seed), key))
@@ -225,8 +240,6 @@ def decode(ids: Column, model: str) -> Column:
 
     @pandas_udf("string")
     def joined(rows: pd.Series) -> pd.Series:
-        piece = piece_bytes(model).__getitem__
-        texts = [None if r is None else b"".join(map(piece, r.tolist())).decode("utf-8", "replace") for r in rows]
-        return pd.Series([t and t.removeprefix(" ") for t in texts], dtype=object)
+        return pd.Series([decode_row(r, model) for r in rows], dtype=object)
 
     return joined(ids)

@@ -32,11 +32,9 @@ def tokenizer_file(name: str) -> str:
 
 def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Each document's sampled SentencePiece ids, and whether decoding them gives back its text."""
-    model = tokenizer_file("piece_bpe_32k.model")
     docs = read_table(spark, root, "documents")
-    coded = docs.select("doc_id", "text", pieces.encode(F.col("text"), F.col("doc_id"), model).alias("piece_ids"))
-    same = pieces.decode(F.col("piece_ids"), model).eqNullSafe(F.col("text"))
-    return coded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("lossless"))
+    coded = docs.select("doc_id", pieces.encode(F.col("text"), F.col("doc_id"), tokenizer_file("piece_bpe_32k.model")).alias("coded"))
+    return coded.select("doc_id", "coded.piece_ids", F.size("coded.piece_ids").alias("n_pieces"), "coded.lossless")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -75,7 +75,8 @@ def model():
 def test_pieces_decode_to_the_text(spark, model):
     texts = ["", " ", "  two  blanks ", "line\n\n\tÜñ 漢字😀", "the sign ▁ itself ▁▁", "\x00", "long" * 5000, None]
     docs = spark.createDataFrame([(i % 7, t) for i, t in enumerate(texts)], "key long, text string")
-    ids = pieces.encode(F.col("text"), F.col("key"), model)
+    ids = pieces.encode(F.col("text"), F.col("key"), model)["piece_ids"]
+    assert docs.select(pieces.encode(F.col("text"), F.col("key"), model)["lossless"].alias("same")).where("same").count() == len(texts)
     rows = docs.withColumn("ids", ids).withColumn("back", pieces.decode(F.col("ids"), model)).collect()
     assert [r.back for r in rows] == texts
     assert rows[-1].ids is None
@@ -83,7 +84,7 @@ def test_pieces_decode_to_the_text(spark, model):
 
 def test_segmentations_follow_the_key(spark, model):
     docs = spark.createDataFrame([(k, "several different segmentations exist") for k in [1, 1, *range(2, 40)]], "key long, text string")
-    ids = pieces.encode(F.col("text"), F.col("key"), model, sharpness=0.3)
+    ids = pieces.encode(F.col("text"), F.col("key"), model, sharpness=0.3)["piece_ids"]
     once = {tuple(r.ids) for r in docs.where("key = 1").select(ids.alias("ids")).collect()}
     again = {tuple(r.ids) for r in docs.repartition(7).where("key = 1").select(ids.alias("ids")).collect()}
     assert once == again and len(once) == 1
