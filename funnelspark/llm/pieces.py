@@ -10,12 +10,15 @@ of the row's key and the place in the text, so a row always gets the same segmen
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -198,41 +201,42 @@ def encode_texts(lattice: Lattice, texts: list[str], keys: np.ndarray, words_at_
     return np.split(np.concatenate([p[0] for p in parts]), ends[:-1])
 
 
-def encode_rows(texts: pd.Series, keys: pd.Series, model: str, sharpness: float) -> list:
-    """Sampled piece ids of a batch of texts, None for a null text."""
-    lattice, out = load_lattice(model, sharpness), [None] * len(texts)
-    known = np.flatnonzero(texts.notna())
-    texts, keys = texts.iloc[known], keys.iloc[known].to_numpy(np.int64).view(np.uint64)
-    for i, j in spans(texts.str.len(), SLICE_CHARS):
-        for row, ids in zip(known[i:j], encode_texts(lattice, list(texts.iloc[i:j]), keys[i:j]), strict=True):
-            out[row] = ids
-    return out
-
-
-def decode_row(ids: np.ndarray | None, model: str) -> str | None:
+def decode_row(ids: list[int], pieces: list[bytes]) -> str:
     """The text of one row's piece ids, without the blank that encoding puts before it."""
-    if ids is None:
-        return None
-    return b"".join(map(piece_bytes(model).__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+    return b"".join(map(pieces.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
-def encode(text: Column, key: Column, model: str, sharpness: float = 1.0, seed: int = 0) -> Column:
-    """A struct of ``piece_ids``, sampled from all segmentations of ``text``, and ``lossless``.
+def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", sharpness: float = 1.0,
+           seed: int = 0) -> DataFrame:
+    """``key``, ``piece_ids`` and ``lossless`` for each row: ids sampled from all segmentations of its text.
 
     ``lossless`` says whether decoding the ids gives back the text.  The same text, key and seed give
     the same ids on any cluster.  A null text has null ids, an empty one the piece of the leading
     blank.  ``model`` is the path of a SentencePiece model with byte pieces that every executor can
-    read; a larger ``sharpness`` favours frequent, long pieces.
+    read; a larger ``sharpness`` favours frequent, long pieces.  Tasks hand on their results slice by
+    slice, so their memory does not depend on the number of rows.
     """
 
-    @pandas_udf("piece_ids array<int>, lossless boolean")
-    def sampled(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
-        ids = encode_rows(texts, keys, model, sharpness)
-        same = [i is None or decode_row(i, model) == t for i, t in zip(ids, texts, strict=True)]
-        return pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "lossless": same})
-
-    # so marked, Spark keeps the result instead of encoding again for every use of it
-    return sampled.asNondeterministic()(text, F.xxhash64(F.lit(seed), key))
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice, pieces = load_lattice(model, sharpness), piece_bytes(model)
+        for batch in batches:
+            sizes = pc.fill_null(pc.utf8_length(batch.column(2)), 0).to_pylist()
+            for i, j in spans(sizes, SLICE_CHARS):
+                own = batch.slice(i, j - i)
+                texts = own.column(2).to_pylist()
+                keys = own.column(1).to_numpy().view(np.uint64)
+                ids = encode_texts(lattice, [t or "" for t in texts], keys)
+                known = [t is not None for t in texts]
+                same = [not k or decode_row(r.tolist(), pieces) == t for r, t, k in zip(ids, texts, known, strict=True)]
+                ends = np.cumsum([0, *(len(r) if k else 0 for r, k in zip(ids, known, strict=True))])
+                offsets = pa.array(ends, pa.int32(), mask=np.append(~np.array(known), False))
+                values = pa.array(np.concatenate([r for r, k in zip(ids, known, strict=True) if k] or [np.zeros(0, np.int32)]))
+                yield pa.RecordBatch.from_arrays(
+                    [own.column(0), pa.ListArray.from_arrays(offsets, values), pa.array(same)], [key, "piece_ids", "lossless"])
+
+    rows = docs.select(key, F.xxhash64(F.lit(seed), key).alias("hash"), F.col(text).alias("text"))
+    kind = docs.schema[key].dataType.simpleString()
+    return rows.mapInArrow(sampled, f"`{key}` {kind}, piece_ids array<int>, lossless boolean")
 
 
 def decode(ids: Column, model: str) -> Column:
@@ -240,6 +244,6 @@ def decode(ids: Column, model: str) -> Column:
 
     @pandas_udf("string")
     def joined(rows: pd.Series) -> pd.Series:
-        return pd.Series([decode_row(r, model) for r in rows], dtype=object)
+        return pd.Series([None if r is None else decode_row(r.tolist(), piece_bytes(model)) for r in rows], dtype=object)
 
     return joined(ids)

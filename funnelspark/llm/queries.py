@@ -33,8 +33,8 @@ def tokenizer_file(name: str) -> str:
 def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Each document's sampled SentencePiece ids, and whether decoding them gives back its text."""
     docs = read_table(spark, root, "documents")
-    coded = docs.select("doc_id", pieces.encode(F.col("text"), F.col("doc_id"), tokenizer_file("piece_bpe_32k.model")).alias("coded"))
-    return coded.select("doc_id", "coded.piece_ids", F.size("coded.piece_ids").alias("n_pieces"), "coded.lossless")
+    coded = pieces.encode(docs, tokenizer_file("piece_bpe_32k.model"))
+    return coded.withColumn("n_pieces", F.size("piece_ids"))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

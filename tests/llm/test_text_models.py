@@ -74,21 +74,22 @@ def model():
 
 def test_pieces_decode_to_the_text(spark, model):
     texts = ["", " ", "  two  blanks ", "line\n\n\tÜñ 漢字😀", "the sign ▁ itself ▁▁", "\x00", "long" * 5000, None]
-    docs = spark.createDataFrame([(i % 7, t) for i, t in enumerate(texts)], "key long, text string")
-    ids = pieces.encode(F.col("text"), F.col("key"), model)["piece_ids"]
-    assert docs.select(pieces.encode(F.col("text"), F.col("key"), model)["lossless"].alias("same")).where("same").count() == len(texts)
-    rows = docs.withColumn("ids", ids).withColumn("back", pieces.decode(F.col("ids"), model)).collect()
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, piece_ids string")
+    rows = pieces.encode(docs, model).withColumn("back", pieces.decode(F.col("piece_ids"), model)).orderBy("doc_id").collect()
     assert [r.back for r in rows] == texts
-    assert rows[-1].ids is None
+    assert rows[-1].piece_ids is None and all(r.lossless for r in rows)
+    assert pieces.encode(docs.limit(0), model).count() == 0
 
 
 def test_segmentations_follow_the_key(spark, model):
-    docs = spark.createDataFrame([(k, "several different segmentations exist") for k in [1, 1, *range(2, 40)]], "key long, text string")
-    ids = pieces.encode(F.col("text"), F.col("key"), model, sharpness=0.3)["piece_ids"]
-    once = {tuple(r.ids) for r in docs.where("key = 1").select(ids.alias("ids")).collect()}
-    again = {tuple(r.ids) for r in docs.repartition(7).where("key = 1").select(ids.alias("ids")).collect()}
-    assert once == again and len(once) == 1
-    assert len({tuple(r.ids) for r in docs.select(ids.alias("ids")).collect()}) > 10
+    docs = spark.createDataFrame([(k, "several different segmentations exist") for k in [1, 1, None, *range(2, 40)]], "key long, text string")
+
+    def found(rows):
+        return {tuple(r.piece_ids) for r in pieces.encode(rows, model, key="key", sharpness=0.3).collect()}
+
+    assert found(docs.where("key = 1")) == found(docs.repartition(7).where("key = 1"))
+    assert len(found(docs.where("key = 1"))) == 1
+    assert len(found(docs)) > 10
 
 
 def test_sampled_shares_equal_the_lattice(model):
