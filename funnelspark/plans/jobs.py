@@ -332,6 +332,37 @@ def report_package_build(spark: SparkSession, root: str, out_root: str | None =
     return out
 
 
+def _output(run: Funnel, name: str) -> str:
+    return f"{run.run_dir}/{name}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_cohort(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Run the cohort job and return the cohort it wrote."""
+    from funnelspark.plans.funnel import funnel
+
+    run = funnel(spark, root)
+    return spark.read.parquet(f"{cohort_job(run, out_root or _output(run, 'cohort'))}/cohort")
+
+
+def publish_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Run the history job and return the history it published."""
+    from funnelspark.plans.funnel import funnel
+
+    run = funnel(spark, root)
+    out_root = out_root or _output(run, "history")
+    history_job(run, out_root)
+    return published_history(spark, out_root)
+
+
+def publish_anomalies(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the anomaly listing and return its rows."""
+    from funnelspark.plans.funnel import funnel
+
+    run = funnel(spark, root)
+    written = anomaly_listing_job(run, out_dir or _output(run, "anomalies"))
+    return spark.read.parquet(f"{written}/by_reason").select(quality.anomalies(run).columns)
+
+
 def run_manifest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Run the cohort job and then the history job, and read back the latest record per job."""
     from funnelspark.plans.funnel import funnel
