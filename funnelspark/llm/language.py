@@ -58,7 +58,7 @@ def profiles(texts: list[str], groups: np.ndarray, n_groups: int) -> tuple[np.nd
     known, place = np.flatnonzero(present), np.cumsum(present) - 1
     first, second, third = letter_vectors()
     bound = first[known // SYMBOLS**2] * second[known // SYMBOLS % SYMBOLS] * third[known % SYMBOLS]
-    share = 1.0 / np.bincount(owner, minlength=len(texts))
+    share = 1.0 / np.maximum(np.bincount(owner, minlength=len(texts)), 1)
     weights = np.bincount(groups[owner] * len(known) + place[triples], share[owner], n_groups * len(known))
     return weights.reshape(n_groups, -1).astype(np.float32) @ bound.astype(np.float32), lettered
 
