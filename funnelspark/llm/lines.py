@@ -1,10 +1,11 @@
 """Removal of passages of several lines that occur elsewhere in the corpus.
 
-A text is cut into lines, which end at a line break or at a sentence's end.  A hash rolls over
-neighbouring lines, and a chunk ends wherever that hash is smaller than on either side.  The cuts
-depend on the nearest lines only, so a passage is cut alike in every document it stands in.  A chunk
-found more than once stays where it comes first and is removed elsewhere, after its bytes have been
-compared.  All steps are DataFrame expressions.
+A text is cut into lines, which end at a line break or at a sentence's end.  From each line on, the
+shortest window of lines that has the minimum length is hashed, and likewise up to each line.  These
+windows depend on their own lines only, so they are the same in every document a passage stands in,
+and together they cover all of it.  Repeated windows that lie alike in two documents form a run.  It
+stays where it comes first and is removed elsewhere, after its bytes have been compared.  All steps
+are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -12,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+from funnelspark.session import checkpoint_dir
+
+LINE_ENDS = ["\n", ". ", "! ", "? "]
+LINE_END = r"((?<=\n)|(?<=[.!?] ))(?!\z)"
+MARK = "\x1e"
+FEW = 5  # lines of a window that are taken without a loop
+SOME = 16  # lines that the first loop looks at
+UNIT = 1 << 20
 ROW = ["row_id", "row_hash"]
 
 
@@ -20,23 +28,83 @@ def with_row_key(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.withColumns({"row_id": F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)), "row_hash": F.xxhash64(text)})
 
 
-def with_chunks(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with ``chunks``, whose bodies joined together are the text; null has one empty chunk."""
+def cut(text: Column) -> Column:
+    """The lines of a text, which joined together are the text.
+
+    Splitting at a mark put after each line takes a fraction of the time that the pattern takes, which
+    is left for texts that hold the mark themselves.
+    """
+    marked = text
+    for end in LINE_ENDS:
+        marked = F.replace(marked, F.lit(end), F.lit(end + MARK))
+    return F.when(F.contains(text, F.lit(MARK)), F.split(text, LINE_END, -1)).otherwise(
+        F.split(F.rtrim(marked, F.lit(MARK)), MARK, -1))
+
+
+def windows(docs: DataFrame, min_chars: int) -> DataFrame:
+    """First line ``n``, number of ``lines`` and ``hash`` of the shortest windows from and up to each line.
+
+    A window has two lines at least.  One up to a line is left out where it is also one from a line.
+    """
+    def shortest(step: int) -> Column:
+        """Characters times UNIT plus lines of each shortest window: plain sums for few lines, loops for more."""
+        sums = ["x"]
+        for k in range(1, FEW):
+            sums.append(f"{sums[-1]} + get(sizes, i + {step * k})")
+        few = " ".join(f"WHEN {total} >= {min_chars} THEN ({total}) * {UNIT} + {k}" for k, total in enumerate(sums[1:], 2))
+
+        def loop(most: int) -> str:
+            return f"""aggregate(sequence({FEW}, {most - 1}), ({sums[-1]}) * {UNIT} + {FEW},
+                (a, k) -> IF(a >= {min_chars * UNIT}, a, a + coalesce(get(sizes, i + {step} * k), 0L) * {UNIT} + 1),
+                a -> IF(a >= {min_chars * UNIT}, a, NULL))"""
+
+        # no line is empty, so no window has more lines than characters
+        return F.expr(f"""transform(sizes, (x, i) -> CASE {few} WHEN get(sizes, i + {step * FEW}) IS NULL THEN NULL
+            ELSE coalesce({loop(SOME)}, IF(get(sizes, i + {step * SOME}) IS NULL, NULL, {loop(max(min_chars, SOME))})) END)""")
+
+    def window(n: str, lines: str) -> str:
+        """Elements are read one by one, as slice() walks through the array from its start."""
+        few = ", ".join(f"IF({lines} > {k}, get(hashes, {n} + {k}), NULL)" for k in range(FEW))
+        return f"""struct({n} AS n, {lines} AS lines, IF({lines} <= {FEW}, xxhash64({few}),
+            xxhash64(transform(sequence(0, {lines} - 1), j -> get(hashes, {n} + j)))) AS hash)"""
+
     return (docs
-            .withColumn("lines", F.split(F.coalesce(text, F.lit("")), LINE_END, -1))
-            .withColumn("hashes", F.expr("transform(lines, x -> xxhash64(x))"))
-            .withColumn("rolling", F.expr("transform(hashes, (x, i) -> xxhash64(get(hashes, i - 1), x))"))
-            .withColumn("ends", F.expr("""
-                filter(sequence(1, size(lines)), i -> i = size(lines)
-                    OR get(rolling, i - 1) < get(rolling, i) AND get(rolling, i - 1) < get(rolling, i - 2))"""))
-            .withColumn("chunks", F.expr("""
-                transform(ends, (e, k) -> struct(e - coalesce(get(ends, k - 1), 0) AS lines, array_join(
-                    slice(lines, coalesce(get(ends, k - 1), 0) + 1, e - coalesce(get(ends, k - 1), 0)), '') AS body))"""))
-            .drop("lines", "hashes", "rolling", "ends"))
+            .withColumn("cut", cut(F.col("text")))
+            .withColumn("sizes", F.expr("transform(cut, x -> CAST(length(x) AS long))"))
+            .withColumn("hashes", F.expr("transform(cut, x -> xxhash64(x))"))
+            .withColumns({"onward": shortest(1), "upto": shortest(-1)})
+            .withColumn("onward", F.expr(f"transform(onward, a -> CAST(a % {UNIT} AS int))"))
+            .withColumn("upto", F.expr(f"""transform(upto, (a, i) ->
+                IF(a % {UNIT} > 2 AND a div {UNIT} - get(sizes, i) >= {min_chars}, CAST(a % {UNIT} AS int), NULL))"""))
+            # the outer form, as Spark would push a test for empty arrays below the array expressions
+            # and compute them anew for every element
+            .select(*ROW, F.explode_outer(F.expr(f"""concat(
+                transform(onward, (k, i) -> IF(k IS NULL, NULL, {window("i", "k")})),
+                transform(filter(transform(upto, (k, i) -> struct(i + 1 - k AS n, k AS lines)), w -> w.lines IS NOT NULL),
+                    w -> {window("w.n", "w.lines")}))""")).alias("w"))
+            .where("w IS NOT NULL").select(*ROW, "w.*"))
+
+
+def repeated_runs(found: DataFrame) -> DataFrame:
+    """Runs of ``lines`` lines from line ``n`` on that stand before, from line ``first_n`` of another place on."""
+    times = found.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
+    checkpoint_dir(found.sparkSession)
+    shared = found.join(times, "hash").checkpoint()
+    first = shared.groupBy("hash").agg(F.min(F.struct(*ROW, "n")).alias("first"))
+    again = shared.join(first, "hash").where(
+        "row_id <> first.row_id OR row_hash <> first.row_hash OR n >= first.n + lines")
+    return (again.groupBy(*ROW, F.col("first.row_id").alias("first_id"), F.col("first.row_hash").alias("first_hash"),
+                          (F.col("n") - F.col("first.n")).alias("shift"))
+            .agg(F.sort_array(F.collect_set(F.expr("struct(n, n + lines AS end)"))).alias("w"))
+            .withColumn("starts", F.expr("filter(w, (x, i) -> i = 0 OR get(w, i - 1).end < x.n)"))
+            .withColumn("ends", F.expr("filter(w, (x, i) -> i = size(w) - 1 OR get(w, i + 1).n > x.end)"))
+            .select(*ROW, "first_id", "first_hash", "shift", F.explode(F.arrays_zip("starts", "ends")).alias("run"))
+            .select(*ROW, "first_id", "first_hash", F.expr("run.starts.n - shift AS first_n"),
+                    F.expr("run.starts.n AS n"), F.expr("run.ends.end - run.starts.n AS lines")))
 
 
 def remove_repeated_passages(docs: DataFrame, min_chars: int = 80, text: str = "text") -> DataFrame:
-    """``docs`` without chunks of two or more lines and ``min_chars`` characters that stand elsewhere before.
+    """``docs`` without the runs of two or more lines and ``min_chars`` characters that stand elsewhere before.
 
     The first place is the one with the smallest doc_id (a null comes as -1), then the first in the
     text.  ``removed_chars`` is added or replaced; all rows and other columns stay.  Rows that repeat
@@ -44,29 +112,25 @@ def remove_repeated_passages(docs: DataFrame, min_chars: int = 80, text: str = "
     """
     names = [c for c in docs.columns if c != "removed_chars"]
     plain = with_row_key(docs.select("doc_id", F.col(text).alias("text")), "doc_id", "text")
-    found = (with_chunks(plain, F.col("text"))
-             # the outer form, as Spark would push a test for empty arrays below the array expressions
-             # and compute them anew for every element
-             .select(*ROW, F.posexplode_outer("chunks").alias("n", "chunk"))
-             .where((F.col("chunk.lines") > 1) & (F.length("chunk.body") >= min_chars))
-             .select(*ROW, "n", F.xxhash64("chunk.body").alias("hash")))
-    place = F.struct(*ROW, "n")
-    first = found.groupBy("hash").agg(F.count("*").alias("times"), F.min(place).alias("first")).where("times > 1")
-
-    wanted = (first.groupBy(F.col("first.row_id"), F.col("first.row_hash"))
-              .agg(F.collect_list(F.struct("first.n", "hash")).alias("wanted")))
-    bodies = (with_chunks(plain.join(wanted, ROW), F.col("text"))
-              .select("chunks", F.explode("wanted").alias("w"))
-              .select("w.hash", F.expr("chunks[w.n].body").alias("body")).distinct())
-    again = (found.join(first, "hash").where(place != F.col("first")).select(*ROW, "n", "hash").distinct()
-             .join(bodies, "hash").groupBy(*ROW).agg(F.collect_list(F.struct("n", "body")).alias("again")))
-
-    whole = docs.select(F.struct(*names).alias("row"))
-    marked = with_row_key(whole, "row.doc_id", f"row.{text}").join(again, ROW, "left")
-    marked = with_chunks(marked, F.when(F.col("again").isNotNull(), F.col(f"row.{text}")))
-    kept = F.expr("""array_join(transform(
-        filter(chunks, (c, i) -> NOT exists(again, a -> a.n = i AND a.body = c.body)), c -> c.body), '')""")
-    result = marked.select("row", F.when(F.col("again").isNull(), F.col(f"row.{text}")).otherwise(kept).alias("kept"))
+    runs = repeated_runs(windows(plain, min_chars)).checkpoint()
+
+    source = ["first_id", "first_hash", "first_n", "lines"]
+    wanted = (runs.groupBy(F.col("first_id").alias("row_id"), F.col("first_hash").alias("row_hash"))
+              .agg(F.collect_set(F.struct("first_n", "lines")).alias("wanted")))
+    whole = with_row_key(docs.select(F.struct(*names).alias("row")), "row.doc_id", f"row.{text}")
+    # the whole row goes through the condition, so both joins need the same columns and Spark shuffles the texts once
+    bodies = (whole.join(wanted, ROW)
+              .withColumn("cut", cut(F.expr(f"filter(array(row), r -> size(wanted) > 0)[0].`{text}`")))
+              .select(F.col("row_id").alias("first_id"), F.col("row_hash").alias("first_hash"), "cut", F.explode("wanted").alias("w"))
+              .select("first_id", "first_hash", "w.*", F.expr("array_join(slice(cut, w.first_n + 1, w.lines), '')").alias("body"))
+              .distinct())
+    again = runs.join(bodies, source).groupBy(*ROW).agg(F.collect_list(F.struct("n", "lines", "body")).alias("again"))
+
+    marked = (whole.join(again, ROW, "left")
+              .withColumn("cut", F.when(F.col("again").isNotNull(), cut(F.col("row")[text])))
+              .withColumn("same", F.expr("filter(again, a -> array_join(slice(cut, a.n + 1, a.lines), '') = a.body)")))
+    kept = F.expr("array_join(filter(cut, (x, i) -> NOT exists(same, a -> i >= a.n AND i < a.n + a.lines)), '')")
+    result = marked.select("row", F.when(F.size("same") > 0, kept).otherwise(F.col("row")[text]).alias("kept"))
     return result.select(
         *(F.col("kept").alias(c) if c == text else F.col("row")[c].alias(c) for c in names),
         (F.length(F.col("row")[text]) - F.length("kept")).cast("long").alias("removed_chars"))

@@ -109,6 +109,37 @@ def test_shared_passage_stays_in_one_document(spark):
             assert r.removed_chars == whole - kept and before.startswith(r.text[:100]) and before.endswith(r.text[-100:])
 
 
+@pytest.mark.parametrize("count", [3, 4, 5, 6, 7])
+def test_short_passages_go_whole(spark, count):
+    rng = np.random.default_rng(count)
+
+    def prose(n, words):
+        return "".join(" ".join(rng.choice([f"w{i}" for i in range(500)], w)) + ". " for w in np.diff(np.linspace(0, words, n + 1).astype(int)))
+
+    rows = []
+    for k in range(20):
+        passage = prose(count, 50 + k % 11)
+        rows += [(3 * k + i, prose(4, 40), passage, prose(4, 40)) for i in range(3)]
+    docs = spark.createDataFrame([(i, a + p + b) for i, a, p, b in rows], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in lines.remove_repeated_passages(docs).collect()}
+    assert out == {i: a + (p if i % 3 == 0 else "") + b for i, a, p, b in rows}
+
+
+def test_lines_go_exactly_where_a_long_enough_run_stands_before(spark):
+    rng = np.random.default_rng(8)
+    texts = [[f"{w * int(n)}\n" for w, n in zip(rng.choice(list("abc"), 40), rng.integers(1, 4, 40) ** 2, strict=True)] for _ in range(12)]
+    gone, seen = {}, {}
+    for i, text in enumerate(texts):
+        spans = [(a, b) for a in range(40) for b in range(a + 2, 41) if len("".join(text[a:b])) >= 20]
+        for a, b in spans:
+            first = seen.setdefault("".join(text[a:b]), (i, a))
+            if first[0] < i or first[1] + b - a <= a:
+                gone.setdefault(i, set()).update(range(a, b))
+    docs = spark.createDataFrame([(i, "".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in lines.remove_repeated_passages(docs, min_chars=20).collect()}
+    assert out == {i: "".join(x for n, x in enumerate(t) if n not in gone.get(i, ())) for i, t in enumerate(texts)}
+
+
 def test_packing_places_every_token_once(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["", None, "word " * 700, "a <|endoftext|> b", "Ünï çode 漢字 😀\n\n  x" * 9, "same", "same", "z" * 30_000]
