@@ -39,13 +39,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id.
+    """One row of each group of near duplicates, the one with the smallest doc_id; a null comes last.
 
-    Documents without a doc_id stay, as no group can name them.
+    Rows are told apart by their place in the files of ``docs``, as a doc_id can be missing or repeated.
     """
-    groups = simhash.near_duplicates(docs.where("doc_id IS NOT NULL"))
-    first = groups.select("component_id").distinct().withColumnRenamed("component_id", "doc_id")
-    return docs.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    placed = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "place")
+    groups = simhash.near_duplicates(placed.select(key.alias("doc_id"), "text"))
+    first = groups.select("component_id.file", "component_id.place").distinct()
+    return placed.join(first, ["file", "place"], "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
