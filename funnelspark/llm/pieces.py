@@ -27,9 +27,10 @@ from funnelspark.llm.batches import mix64, spans
 BLANK = "\u2581"  # stands for a blank inside pieces
 LITERAL = "\ud801"  # stands for the sign BLANK in a text; no valid text holds it
 #: Where a text is cut into words: runs of letters or of other signs with the blanks before them, and
-#: single digits.  The few vocabulary pieces that cross such a cut are not used.
+#: single digits.  Signs stay with a raised two before them, as one vocabulary piece joins them.
 WORD = re.compile(
-    rf"{BLANK}*[^\W\d_]{{1,500}}|{BLANK}*\d|{BLANK}*_+|{BLANK}*[^\w{BLANK}]{{1,500}}|{BLANK}+|.", re.DOTALL)
+    rf"{BLANK}*[^\W\d_]+(?:(?<=\u00b2)(?:[^\w{BLANK}]|_)+)?|{BLANK}*\d|{BLANK}*(?:[^\w{BLANK}]|_)+|{BLANK}+|.",
+    re.DOTALL)
 SLICE_CHARS = 1 << 19
 FILTER_BITS = 21
 KNOWN_CHARS = 400_000
@@ -126,16 +127,17 @@ def filter_forward(lattice: Lattice, chars: np.ndarray, sizes: np.ndarray) -> tu
     running share of the weight that these pieces carry, in 65,535ths."""
     place = np.arange(len(chars)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     ids, weights = lattice.edges(chars, place)
-    total = np.zeros(len(chars), np.float32)
+    total = np.zeros(len(chars))  # in double precision, as words can be long
     for own in np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place))[:-1]):
         width = min(place[own[0]] + 1, lattice.longest)  # no piece reaches over the word's start
         before = total[np.maximum(own[:, None] - np.arange(1, width + 1), 0)]
         if width == place[own[0]] + 1:
             before[:, -1] = 0.0
-        paths = weights[own, :width] + before
+        base = before[:, :1]
+        paths = weights[own, :width] + (before - base).astype(np.float32)
         top = paths.max(axis=1, keepdims=True)
         running = np.cumsum(np.exp(paths - top), axis=1)
-        total[own] = top[:, 0] + np.log(running[:, -1])
+        total[own] = base[:, 0] + top[:, 0] + np.log(running[:, -1])
         weights[own, :width] = running / running[:, -1:]
         weights[own, width:] = 1.0
     return ids, np.rint(weights * 65535).astype(np.uint16)

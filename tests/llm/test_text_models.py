@@ -100,3 +100,14 @@ def test_sampled_shares_equal_the_lattice(model):
     expected = np.exp([sum(weight[int(i)] for i in way.split()) for way in ways])
     assert len(ways) > 3
     assert np.abs(counts / 20_000 - expected / expected.sum()).max() < 0.02
+
+
+def test_no_vocabulary_piece_crosses_a_cut_between_words():
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    lattice, texts = pieces.load_lattice(model, 1.0), pieces.piece_bytes(model)
+    usable = {i for i, t in enumerate(texts) if t and i not in lattice.byte_ids}
+    assert set(lattice.ids.tolist()) == usable
+    long = ["x_{i}" * 3, "m\u00b2.", "q" * 3000, "_" * 3000]
+    for text, ids in zip(long, pieces.encode_texts(lattice, long, np.arange(4).astype(np.uint64)), strict=True):
+        assert pieces.decode_row(ids.tolist(), texts) == text
+    assert len(pieces.WORD.findall(pieces.BLANK + long[2])) == 1
