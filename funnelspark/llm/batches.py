@@ -1,10 +1,11 @@
-"""Helpers shared by the operators that work on Arrow batches of texts."""
+"""Helpers shared by the operators that work on Arrow batches of texts and vectors."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,41 @@ def held_out(doc_id: Column) -> Column:
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` rows of ``df``, picked by a hash of ``key``, whatever the partitioning."""
     return df.orderBy(F.xxhash64(F.lit("sample"), F.col(key)), key).limit(rows)
+
+
+def scaled_vectors(vectors: DataFrame, scale: int) -> DataFrame:
+    """``vectors`` with ``x``, the components of ``embedding`` times ``scale``, rounded down to whole numbers.
+
+    Rows go whose vector is null, empty or holds a null or non-finite component, and those whose vector
+    has another length than most.
+    """
+    finite = F.expr("forall(embedding, c -> c IS NOT NULL AND NOT isnan(c) AND abs(double(c)) < double('Infinity'))")
+    kept = vectors.where(F.col("embedding").isNotNull() & finite & (F.size("embedding") > 0))
+    usual = kept.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
+    whole = F.expr(f"transform(embedding, c -> bigint(floor({scale} * double(c))))")
+    return kept.where(F.size("embedding") == F.lit(usual)).withColumn("x", whole)
+
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """The lists of an Arrow column, all of one length, as the rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def totals(rows: DataFrame, size: int, kind: str, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``summarize(x)``, ``size`` numbers, over all blocks of the column ``x`` of ``rows``.
+
+    Each task adds up its own blocks and Spark adds up the tasks, so ``size`` numbers reach the driver.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, "i8" if kind == "long" else "f8")
+        for batch in batches:
+            if len(batch.column(0)):
+                total += summarize(matrix(batch.column(0)))
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"place": place, "total": total[place]})
+
+    sums = np.zeros(size, "i8" if kind == "long" else "f8")
+    for place, total in rows.select("x").mapInArrow(add, f"place long, total {kind}").groupBy("place").agg(F.sum("total")).collect():
+        sums[place] = total
+    return sums

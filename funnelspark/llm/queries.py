@@ -7,11 +7,14 @@ import os
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.llm import chat, exact, language, lines, packing, pieces, quality, simhash, urls, vectors
+from funnelspark.llm import (
+    chat, codes, counts, exact, language, lines, packing, pieces, quality, simhash, urls, vectors, whitening,
+)
 from funnelspark.llm.batches import held_out
 from funnelspark.session import checkpoint_dir
 from funnelspark.sources.tables import read_table
@@ -123,3 +126,38 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def unique_passages(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the passages that other documents have before them."""
     return lines.remove_repeated_passages(read_table(spark, root, "documents"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's four-byte code with its error, and the error of all embeddings with the same label."""
+    checkpoint_dir(spark)
+    coded, codebooks = codes.compress(read_table(spark, root, "embeddings"))
+    coded = coded.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error").checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(codes.digest(codebooks)).alias("codebooks_sha256")))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
+    counted = counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding along the four directions of greatest spread, with figures to check the fit by.
+
+    ``deviation`` is the squared distance from the mean times n * n, exact; null where a long can't hold it.
+    """
+    white, model = whitening.whiten(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
+    model = model or whitening.Whitening(0, np.zeros(0, int), np.zeros((0, 0)), np.zeros(0), 1.0, 0.0)
+    mean = F.lit(model.sums.tolist()).cast("array<long>")
+    own = F.aggregate("x", F.lit(0).cast("long"), lambda t, a: t + a * a)
+    shared = F.aggregate(F.zip_with("x", mean, lambda a, s: a * s), F.lit(0).cast("long"), lambda t, a: t + a)
+    n, own, shared = (c.cast("decimal(38,0)") for c in (F.lit(model.n), own, shared))
+    deviation = n * n * own - F.lit(2) * n * shared + F.lit(sum(s * s for s in model.sums.tolist())).cast("decimal(38,0)")
+    explained = F.lit((model.variances / model.total).tolist()).cast("array<double>")
+    return (white.withColumn("deviation", deviation.try_cast("long"))
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+            .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("i")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
