@@ -60,21 +60,21 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def totals(rows: DataFrame, size: int, kind: str, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``summarize(x)``, ``size`` numbers, over all blocks of the column ``x`` of ``rows``.
+def totals(rows: DataFrame, size: int, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The exact sum of ``summarize(x)``, ``size`` whole numbers, over all blocks of the column ``x`` of ``rows``.
 
     Each task adds up its own blocks and Spark adds up the tasks, so ``size`` numbers reach the driver.
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, "i8" if kind == "long" else "f8")
+        total = np.zeros(size, np.int64)
         for batch in batches:
             if len(batch.column(0)):
                 total += summarize(matrix(batch.column(0)))
         place = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"place": place, "total": total[place]})
 
-    sums = np.zeros(size, "i8" if kind == "long" else "f8")
-    for place, total in rows.select("x").mapInArrow(add, f"place long, total {kind}").groupBy("place").agg(F.sum("total")).collect():
+    sums = np.zeros(size, np.int64)
+    for place, total in rows.select("x").mapInArrow(add, "place long, total long").groupBy("place").agg(F.sum("total")).collect():
         sums[place] = total
     return sums

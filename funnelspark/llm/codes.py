@@ -127,7 +127,7 @@ def learn_codebooks(rows: DataFrame, parts: int = 4, entries: int = 256, rounds:
         return np.concatenate([total.ravel(), count.ravel()])
 
     for _ in range(rounds):
-        found = totals(rows, sums + counts, "long", summarize)
+        found = totals(rows, sums + counts, summarize)
         total, count = found[:sums].reshape(books.shape), found[sums:].reshape(*books.shape[:2], 1)
         books = np.where(count > 0, total // np.maximum(count, 1), books)
     return books

@@ -8,11 +8,13 @@ products.  A column of U is as long as the table and is never stored: it is X p
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -21,6 +23,22 @@ from funnelspark.llm.batches import matrix, scaled_vectors, totals
 from funnelspark.session import checkpoint_dir
 
 EXACT = 1e-15  # relative size below which a number is rounding only
+TASK_BYTES = 64 << 20
+
+
+def vector_sum(rows: DataFrame, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of the vectors ``summarize(x)`` over all blocks of the column ``x`` of ``rows``.
+
+    There is one vector for each task to add up, which Spark does in a single aggregate.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sum(summarize(matrix(batch.column(0))) for batch in batches if len(batch))
+        if isinstance(found, np.ndarray):
+            yield pa.RecordBatch.from_pydict({"part": pa.array([found.tolist()], pa.list_(pa.float64()))})
+
+    parts = rows.select("x").mapInArrow(add, "part array<double>")
+    return parts.agg(Summarizer.sum(array_to_vector("part"))).first()[0].toArray()
 
 
 @dataclass
@@ -72,7 +90,7 @@ def bidiagonalise(rows: DataFrame, mean: np.ndarray, spread: float, wanted: int)
             u = x @ p
             return np.concatenate([x.T @ u, short @ (x.T @ u), [u @ u]])
 
-        found = totals(rows, size + len(short) + 1, "double", products)
+        found = vector_sum(rows, products)
         shares = found[size:-1]  # of earlier columns of U in the new one
         p, image = p - shares @ short, found[:size] - shares @ back
         length = np.sqrt(max(found[-1] - shares @ shares, 0.0))
@@ -106,10 +124,13 @@ def learn(rows: DataFrame, components: int = 4) -> Whitening | None:
     size = different.select(F.size("x")).first()
     if not size:
         return None
-    sums = totals(different, size[0] + 1, "long", lambda x: np.append(x.sum(axis=0), len(x)))
+    sums = totals(different, size[0] + 1, lambda x: np.append(x.sum(axis=0), len(x)))
     n, sums = int(sums[-1]), sums[:-1]
     mean = sums / n
-    spread = totals(different, 1, "double", lambda x: np.array([((x - mean) ** 2).sum()]))[0]
+    # read once for each direction: by every core, in more tasks only where one would read too much
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n * size[0] * 8 // TASK_BYTES)
+    different = different.coalesce(tasks)
+    spread = vector_sum(different, lambda x: np.array([((x - mean) ** 2).sum()]))[0]
     if spread == 0:
         return Whitening(n, sums, np.zeros((0, size[0])), np.zeros(0), 0.0, 0.0)
     directions, squared = bidiagonalise(different, mean, spread, min(components, size[0]))
@@ -120,7 +141,7 @@ def learn(rows: DataFrame, components: int = 4) -> Whitening | None:
         w = (x - mean) @ model.scaled()
         return np.append(w.T @ w, w.sum(axis=0))
 
-    found = totals(different, k * k + k, "double", products) / n
+    found = vector_sum(different, products) / n
     covariance = found[: k * k].reshape(k, k) - np.outer(found[k * k :], found[k * k :])
     return replace(model, identity_error=float(np.abs(covariance - np.eye(k)).max()))
 
