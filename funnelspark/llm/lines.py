@@ -1,11 +1,11 @@
 """Removal of passages of several lines that occur elsewhere in the corpus.
 
-A text is cut into lines, which end at a line break or at a sentence's end.  From each line on, the
-shortest window of lines that has the minimum length is hashed, and likewise up to each line.  These
-windows depend on their own lines only, so they are the same in every document a passage stands in,
-and together they cover all of it.  Repeated windows that lie alike in two documents form a run.  It
-stays where it comes first and is removed elsewhere, after its bytes have been compared.  All steps
-are DataFrame expressions.
+A text is cut into lines, which end at a line break or at a sentence's end.  A rolling hash over the hashes
+of every two neighbouring lines chooses the chunks: of two neighbouring hashes the smaller one marks a
+chunk.  Marks depend on three lines at most, so they shift with a passage, and documents that share three
+lines share a mark in them.  Repeated chunks that lie alike in two documents form a run, which can reach
+one line beyond its chunks at either end.  A run stays where it comes first and is removed elsewhere, after
+its bytes have been compared.  All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from funnelspark.session import checkpoint_dir
 LINE_ENDS = ["\n", ". ", "! ", "? "]
 LINE_END = r"((?<=\n)|(?<=[.!?] ))(?!\z)"
 MARK = "\x1e"
-FEW = 5  # lines of a window that are taken without a loop
-SOME = 16  # lines that the first loop looks at
-UNIT = 1 << 20
 ROW = ["row_id", "row_hash"]
 
 
@@ -41,90 +38,68 @@ def cut(text: Column) -> Column:
         F.split(F.rtrim(marked, F.lit(MARK)), MARK, -1))
 
 
-def windows(docs: DataFrame, min_chars: int) -> DataFrame:
-    """First line ``n``, number of ``lines`` and ``hash`` of the shortest windows from and up to each line.
-
-    A window has two lines at least.  One up to a line is left out where it is also one from a line.
-    """
-    def shortest(step: int) -> Column:
-        """Characters times UNIT plus lines of each shortest window: plain sums for few lines, loops for more."""
-        sums = ["x"]
-        for k in range(1, FEW):
-            sums.append(f"{sums[-1]} + get(sizes, i + {step * k})")
-        few = " ".join(f"WHEN {total} >= {min_chars} THEN ({total}) * {UNIT} + {k}" for k, total in enumerate(sums[1:], 2))
-
-        def loop(most: int) -> str:
-            return f"""aggregate(sequence({FEW}, {most - 1}), ({sums[-1]}) * {UNIT} + {FEW},
-                (a, k) -> IF(a >= {min_chars * UNIT}, a, a + coalesce(get(sizes, i + {step} * k), 0L) * {UNIT} + 1),
-                a -> IF(a >= {min_chars * UNIT}, a, NULL))"""
-
-        # no line is empty, so no window has more lines than characters
-        return F.expr(f"""transform(sizes, (x, i) -> CASE {few} WHEN get(sizes, i + {step * FEW}) IS NULL THEN NULL
-            ELSE coalesce({loop(SOME)}, IF(get(sizes, i + {step * SOME}) IS NULL, NULL, {loop(max(min_chars, SOME))})) END)""")
-
-    def window(n: str, lines: str) -> str:
-        """Elements are read one by one, as slice() walks through the array from its start."""
-        few = ", ".join(f"IF({lines} > {k}, get(hashes, {n} + {k}), NULL)" for k in range(FEW))
-        return f"""struct({n} AS n, {lines} AS lines, IF({lines} <= {FEW}, xxhash64({few}),
-            xxhash64(transform(sequence(0, {lines} - 1), j -> get(hashes, {n} + j)))) AS hash)"""
-
-    return (docs
-            .withColumn("cut", cut(F.col("text")))
-            .withColumn("sizes", F.expr("transform(cut, x -> CAST(length(x) AS long))"))
-            .withColumn("hashes", F.expr("transform(cut, x -> xxhash64(x))"))
-            .withColumns({"onward": shortest(1), "upto": shortest(-1)})
-            .withColumn("onward", F.expr(f"transform(onward, a -> CAST(a % {UNIT} AS int))"))
-            .withColumn("upto", F.expr(f"""transform(upto, (a, i) ->
-                IF(a % {UNIT} > 2 AND a div {UNIT} - get(sizes, i) >= {min_chars}, CAST(a % {UNIT} AS int), NULL))"""))
+def chunks(lines: DataFrame) -> DataFrame:
+    """The marked chunks of texts given as line ``hashes``: first line ``n``, rolling ``hash`` and the lines around."""
+    rolling = "transform(hashes, (h, i) -> IF(i < size(hashes) - 1, xxhash64(h, get(hashes, i + 1)), NULL))"
+    return (lines
+            .withColumn("rolling", F.expr(rolling))
             # the outer form, as Spark would push a test for empty arrays below the array expressions
             # and compute them anew for every element
-            .select(*ROW, F.explode_outer(F.expr(f"""concat(
-                transform(onward, (k, i) -> IF(k IS NULL, NULL, {window("i", "k")})),
-                transform(filter(transform(upto, (k, i) -> struct(i + 1 - k AS n, k AS lines)), w -> w.lines IS NOT NULL),
-                    w -> {window("w.n", "w.lines")}))""")).alias("w"))
-            .where("w IS NOT NULL").select(*ROW, "w.*"))
+            .select(*ROW, F.explode_outer(F.expr("""filter(transform(rolling, (r, i) -> IF(
+                r <= get(rolling, i + 1) OR r < get(rolling, i - 1) OR size(rolling) = 2 AND i = 0,
+                struct(r AS hash, i AS n, get(hashes, i - 1) AS before, get(hashes, i + 2) AS after), NULL)),
+                c -> c IS NOT NULL)""")).alias("c"))
+            .where("c IS NOT NULL").select(*ROW, "c.*"))
 
 
-def repeated_runs(found: DataFrame) -> DataFrame:
-    """Runs of ``lines`` lines from line ``n`` on that stand before, from line ``first_n`` of another place on."""
+def repeated_runs(lines: DataFrame) -> DataFrame:
+    """For each document and each earlier place that it repeats lines of: ``runs`` of ``lines`` lines from ``n`` on,
+    which stand there from ``first_n`` on.
+    """
+    found = chunks(lines)
     times = found.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
-    checkpoint_dir(found.sparkSession)
     shared = found.join(times, "hash").checkpoint()
-    first = shared.groupBy("hash").agg(F.min(F.struct(*ROW, "n")).alias("first"))
-    again = shared.join(first, "hash").where(
-        "row_id <> first.row_id OR row_hash <> first.row_hash OR n >= first.n + lines")
-    return (again.groupBy(*ROW, F.col("first.row_id").alias("first_id"), F.col("first.row_hash").alias("first_hash"),
-                          (F.col("n") - F.col("first.n")).alias("shift"))
-            .agg(F.sort_array(F.collect_set(F.expr("struct(n, n + lines AS end)"))).alias("w"))
-            .withColumn("starts", F.expr("filter(w, (x, i) -> i = 0 OR get(w, i - 1).end < x.n)"))
-            .withColumn("ends", F.expr("filter(w, (x, i) -> i = size(w) - 1 OR get(w, i + 1).n > x.end)"))
-            .select(*ROW, "first_id", "first_hash", "shift", F.explode(F.arrays_zip("starts", "ends")).alias("run"))
-            .select(*ROW, "first_id", "first_hash", F.expr("run.starts.n - shift AS first_n"),
-                    F.expr("run.starts.n AS n"), F.expr("run.ends.end - run.starts.n AS lines")))
+    first = shared.groupBy("hash").agg(F.min(F.struct(*ROW, "n", "before", "after")).alias("first"))
+    again = shared.join(first, "hash").where("row_id <> first.row_id OR row_hash <> first.row_hash OR n >= first.n + 2")
+    reach = F.expr("""struct(n - first.n AS shift, n - IF(before = first.before, 1, 0) AS n,
+        n + 2 + IF(after = first.after, 1, 0) AS end)""")
+    return (again.groupBy(*ROW, F.col("first.row_id").alias("first_id"), F.col("first.row_hash").alias("first_hash"))
+            .agg(F.sort_array(F.collect_set(reach)).alias("w"))
+            .withColumn("starts", F.expr("filter(w, (x, i) -> i = 0 OR get(w, i - 1).shift <> x.shift OR get(w, i - 1).end < x.n)"))
+            .withColumn("ends", F.expr("filter(w, (x, i) -> i = size(w) - 1 OR get(w, i + 1).shift <> x.shift OR get(w, i + 1).n > x.end)"))
+            .select(*ROW, "first_id", "first_hash", F.expr(
+                "transform(starts, (s, i) -> struct(s.n - s.shift AS first_n, s.n AS n, get(ends, i).end - s.n AS lines))").alias("runs")))
 
 
 def remove_repeated_passages(docs: DataFrame, min_chars: int = 80, text: str = "text") -> DataFrame:
-    """``docs`` without the runs of two or more lines and ``min_chars`` characters that stand elsewhere before.
+    """``docs`` without the runs of three or more lines and ``min_chars`` characters that stand elsewhere before.
 
     The first place is the one with the smallest doc_id (a null comes as -1), then the first in the
-    text.  ``removed_chars`` is added or replaced; all rows and other columns stay.  Rows that repeat
-    both doc_id and text are one document and keep the same lines.  A null text stays null.
+    text.  A run of only two lines goes if they are a chunk, as two in three are.  A run that repeats
+    several earlier places in turn is judged place by place, so text that only says one short line over and
+    over stays.  ``removed_chars`` is added or replaced; all
+    rows and other columns stay.  Rows that repeat both doc_id and text are one document and keep the same
+    lines.  A null text stays null.
     """
+    checkpoint_dir(docs.sparkSession)
     names = [c for c in docs.columns if c != "removed_chars"]
     plain = with_row_key(docs.select("doc_id", F.col(text).alias("text")), "doc_id", "text")
-    runs = repeated_runs(windows(plain, min_chars)).checkpoint()
+    hashes = plain.withColumn("cut", cut(F.col("text"))).select(*ROW, F.expr("transform(cut, x -> xxhash64(x))").alias("hashes"))
+    runs = repeated_runs(hashes.where("size(hashes) > 1").checkpoint()).checkpoint()
 
-    source = ["first_id", "first_hash", "first_n", "lines"]
-    wanted = (runs.groupBy(F.col("first_id").alias("row_id"), F.col("first_hash").alias("row_hash"))
-              .agg(F.collect_set(F.struct("first_n", "lines")).alias("wanted")))
     whole = with_row_key(docs.select(F.struct(*names).alias("row")), "row.doc_id", f"row.{text}")
+    source = runs.select(F.col("row_id").alias("again_id"), F.col("row_hash").alias("again_hash"),
+                         F.col("first_id").alias("row_id"), F.col("first_hash").alias("row_hash"), "runs")
     # the whole row goes through the condition, so both joins need the same columns and Spark shuffles the texts once
-    bodies = (whole.join(wanted, ROW)
-              .withColumn("cut", cut(F.expr(f"filter(array(row), r -> size(wanted) > 0)[0].`{text}`")))
-              .select(F.col("row_id").alias("first_id"), F.col("row_hash").alias("first_hash"), "cut", F.explode("wanted").alias("w"))
-              .select("first_id", "first_hash", "w.*", F.expr("array_join(slice(cut, w.first_n + 1, w.lines), '')").alias("body"))
-              .distinct())
-    again = runs.join(bodies, source).groupBy(*ROW).agg(F.collect_list(F.struct("n", "lines", "body")).alias("again"))
+    bodies = (whole.join(source, ROW)
+              .withColumn("cut", cut(F.expr(f"filter(array(row), r -> size(runs) > 0)[0].`{text}`")))
+              # where a text repeats itself without a gap, what is repeated has to be long enough
+              .withColumn("own", F.expr("again_id = row_id AND again_hash = row_hash"))
+              .select(F.col("again_id").alias("row_id"), F.col("again_hash").alias("row_hash"), F.expr(f"""transform(
+                  filter(runs, r -> length(array_join(slice(cut, r.first_n + 1,
+                      IF(own, least(r.lines, r.n - r.first_n), r.lines)), '')) >= {min_chars}),
+                  r -> struct(r.n AS n, r.lines AS lines, array_join(slice(cut, r.first_n + 1, r.lines), '') AS body))""").alias("found")))
+    again = bodies.where("size(found) > 0").groupBy(*ROW).agg(F.flatten(F.collect_list("found")).alias("again"))
 
     marked = (whole.join(again, ROW, "left")
               .withColumn("cut", F.when(F.col("again").isNotNull(), cut(F.col("row")[text])))

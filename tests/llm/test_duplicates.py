@@ -125,19 +125,44 @@ def test_short_passages_go_whole(spark, count):
     assert out == {i: a + (p if i % 3 == 0 else "") + b for i, a, p, b in rows}
 
 
-def test_lines_go_exactly_where_a_long_enough_run_stands_before(spark):
+def test_lines_go_where_a_long_enough_run_stands_before(spark):
     rng = np.random.default_rng(8)
-    texts = [[f"{w * int(n)}\n" for w, n in zip(rng.choice(list("abc"), 40), rng.integers(1, 4, 40) ** 2, strict=True)] for _ in range(12)]
-    gone, seen = {}, {}
+    texts = [[f"{w * int(n)}\n" for w, n in zip(rng.choice(list("abcdefghijklmnopqrst"), 40), rng.integers(1, 4, 40) ** 2, strict=True)] for _ in range(12)]
+    for _ in range(60):  # passages of three lines and more from one text in another
+        a, b, n = rng.choice(12, 2, replace=False).tolist() + [int(rng.integers(3, 12))]
+        i, j = rng.integers(0, 41 - n, 2)
+        texts[b][j : j + n] = texts[a][i : i + n]
+    first = {}  # of every two neighbouring lines
     for i, text in enumerate(texts):
-        spans = [(a, b) for a in range(40) for b in range(a + 2, 41) if len("".join(text[a:b])) >= 20]
-        for a, b in spans:
-            first = seen.setdefault("".join(text[a:b]), (i, a))
-            if first[0] < i or first[1] + b - a <= a:
-                gone.setdefault(i, set()).update(range(a, b))
+        for a in range(39):
+            first.setdefault((text[a], text[a + 1]), (i, a))
+    must, may, seen = {}, {}, {}
+    for i, text in enumerate(texts):
+        for a in range(40):
+            for b in range(a + 2, 41):
+                if len("".join(text[a:b])) < 20:
+                    continue
+                before = seen.setdefault("".join(text[a:b]), (i, a))
+                if before[0] < i or before[1] + b - a <= a:
+                    may.setdefault(i, set()).update(range(a, b))
+                places = {(j, a + k - m) for k in range(b - a - 1) for j, m in [first[text[a + k], text[a + k + 1]]]}
+                if b - a > 2 and len(places) == 1 and (i, 0) not in places and (i, 1) not in places:
+                    must.setdefault(i, set()).update(range(a, b))
     docs = spark.createDataFrame([(i, "".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     out = {r.doc_id: r.text for r in lines.remove_repeated_passages(docs, min_chars=20).collect()}
-    assert out == {i: "".join(x for n, x in enumerate(t) if n not in gone.get(i, ())) for i, t in enumerate(texts)}
+    assert sum(map(len, must.values())) > 100
+    for i, text in enumerate(texts):
+        kept = out[i].splitlines(keepends=True)
+
+        def fits(gone):
+            """Whether ``kept`` is the text without lines that must go, and perhaps others that may."""
+            reachable = {0}
+            for n, line in enumerate(text):
+                step = {k + 1 for k in reachable if k < len(kept) and kept[k] == line} if n not in must.get(i, ()) else set()
+                reachable = step | (reachable if n in gone else set())
+            return len(kept) in reachable
+
+        assert fits(may.get(i, set()))
 
 
 def test_packing_places_every_token_once(spark):
