@@ -19,21 +19,30 @@ from funnelspark.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
+    """Documents whose language can be told; those without a letter go, null and empty texts among them.
+
+    Rows are judged one by one, so repeated ones stay or go together.
+    """
     prototypes = language.learn_prototypes(docs.where(~held_out(F.col("doc_id"))))
     found = language.identify(docs.select(F.struct(*docs.columns).alias("row"), "text"), prototypes)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality model accepts."""
+    """Documents that the quality model accepts; a null text is judged as an empty one.
+
+    With no labels for the documents at hand nothing can be learned, and all of them go.
+    """
     labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
     scored = quality.score_quality(docs.select(F.struct(*docs.columns).alias("row"), "text"), quality.learn(docs, labels))
     return scored.where("predicted = 1").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the passages that stand in an earlier one; ``n_chars`` follows the text."""
+    """Documents without the passages that stand in an earlier one; ``n_chars`` follows the text.
+
+    No row goes: a text that is all repeated becomes empty, and a null one stays null.
+    """
     cleaned = lines.remove_repeated_passages(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
@@ -43,15 +52,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
     Rows are told apart by their place in the files of ``docs``, as a doc_id can be missing or repeated.
     """
-    placed = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "place")
-    groups = simhash.near_duplicates(placed.select(key.alias("doc_id"), "text"))
+    placed = docs.select(F.struct(*docs.columns).alias("row"), F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.row_index").alias("place"))
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "file", "place")
+    groups = simhash.near_duplicates(placed.select(key.alias("doc_id"), "row.text"))
     first = groups.select("component_id.file", "component_id.place").distinct()
-    return placed.join(first, ["file", "place"], "left_semi").select(docs.columns)
+    return placed.join(first, ["file", "place"], "left_semi").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents' tokens in training sequences."""
+    """The documents' tokens in training sequences; a null or empty text has its end token only."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
