@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>\n"
 TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 TRAINED_ROLE = "assistant"
+PART_BYTES = 16 << 20
 OUTPUT = pa.schema([
     ("conv_id", pa.int64()), ("part", pa.int64()), ("formatted", pa.large_string()),
     ("loss_spans", pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))])
@@ -80,21 +81,39 @@ def format_batch(ids: np.ndarray, roles: pa.Array, texts: pa.Array) -> tuple[np.
     return first, formatted, spans
 
 
-def format_chats(turns: DataFrame) -> DataFrame:
+def whole_conversations(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end where a conversation ends, or with ``part_bytes`` of a longer one."""
+    held: list[pa.RecordBatch] = []  # of a conversation whose end has not been seen
+    for batch in batches:
+        if not len(batch):
+            continue
+        ends = [0, *pc.run_end_encode(batch.column(0)).run_ends.to_pylist()]
+        goes_on = held and held[-1].column(0)[-1].as_py() == batch.column(0)[0].as_py()
+        if goes_on and len(ends) == 2:
+            held.append(batch)
+        else:
+            if held or ends[-2]:
+                yield pa.concat_batches([*held, batch.slice(0, ends[-2])])
+            held = [batch.slice(ends[-2])]
+        if sum(b.nbytes for b in held) > part_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def format_chats(turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """One string for each conversation of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``, the characters of ``formatted``
-    that hold an assistant's text.  A conversation longer than what a task reads at once comes in
-    several parts, numbered from 0 and next to each other in one partition, so that memory stays
-    bounded.  Turns go by number, a null one first, equal ones by role and text.  A null role or text
+    that hold an assistant's text.  A conversation of more than ``part_bytes`` comes in several parts,
+    numbered from 0 and next to each other in one partition, so that memory stays bounded.  Turns go by number, a null one first, equal ones by role and text.  A null role or text
     is an empty one; rows with a null conv_id form one conversation.
     """
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, part = None, 0
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in whole_conversations(batches, part_bytes):
             ids = batch.column(0)
             runs = pc.run_end_encode(ids)
             codes = np.repeat(np.arange(len(runs.values)), np.diff(np.append(0, runs.run_ends.to_numpy())))

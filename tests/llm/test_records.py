@@ -36,6 +36,26 @@ def test_long_conversation_in_parts(spark):
     assert chat.format_chats(spark.createDataFrame([], TURNS)).count() == 0
 
 
+def test_conversations_stay_whole_across_batches(spark):
+    # made-up conversations of three turns, read ten rows at a time
+    rows = [(i // 3, i % 3, ("user", "assistant")[i % 2], f"turn {i}") for i in range(60)] + [(None, i, "user", "x") for i in range(25)]
+    turns = spark.createDataFrame(rows, TURNS).coalesce(1)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "10")
+    try:
+        whole, parted = chat.format_chats(turns).collect(), chat.format_chats(turns, part_bytes=100).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert len(whole) == 21 and {c.part for c in whole} == {0}
+    assert {c.conv_id: len(chat.read_back(c.formatted)) for c in whole} == dict.fromkeys(range(20), 3) | {None: 25}
+    texts = {c.conv_id: c.formatted for c in whole}
+    for conv, text in texts.items():
+        parts = sorted((c.part, c.formatted) for c in parted if c.conv_id == conv)
+        assert [n for n, _ in parts] == list(range(len(parts))) and "".join(t for _, t in parts) == text
+    assert len(parted) > 21
+
+
 def test_top_k_equals_all_products(spark):
     rng = np.random.default_rng(8)
     data = [(i, [float(x) for x in rng.normal(size=20) * (1 + i % 3)]) for i in range(300)]
