@@ -18,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from funnelspark.llm.batches import bounded_sample, spans
 
 SLICE_CHARS = 1 << 20
+SLICE_BYTES = 4 << 20
 #: Character classes: small letters (with all non-ASCII ones), capitals, digits, blanks, marks of
 #: ordinary prose, all other symbols.
 CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r\n", ".,;:'\"?-()", "")
@@ -45,13 +46,13 @@ class LineModel:
     pair: np.ndarray
 
 
-def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features (lines x features), byte length and number of lines by text."""
-    data = np.frombuffer(("\n".join(texts) + "\n").encode("utf-8", "surrogatepass"), np.uint8)
+def line_counts(data: np.ndarray) -> np.ndarray:
+    """For each line of ``data``: bytes by class, words, words that repeat the one before, and all bytes."""
     breaks = np.flatnonzero(data == 10)
-    counts = np.array([t.count("\n") + 1 for t in texts])
+    if not len(breaks) or breaks[-1] < len(data) - 1:
+        breaks = np.append(breaks, len(data) - 1)
     starts = np.append(0, breaks[:-1] + 1)
-    size = (breaks - starts + 1).astype(float)  # with the line break, so that no line is empty
+    size = breaks - starts + 1
     kinds = CLASS_OF[data]
     by_class = np.stack([np.add.reduceat((kinds == k).astype(np.int32), starts) for k in range(6)], axis=1)
 
@@ -65,6 +66,27 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         words, repeats = (np.bincount(line, w, len(size)) for w in (None, again))
     else:
         words = repeats = np.zeros(len(size))
+    return np.column_stack([by_class, words, repeats, size])
+
+
+def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features (lines x features), byte length and number of lines by text.
+
+    Bytes are counted in blocks, so that a long text needs little more memory than its lines; a word
+    that two blocks share counts twice.
+    """
+    data = np.frombuffer(("\n".join(texts) + "\n").encode("utf-8", "surrogatepass"), np.uint8)
+    blocks = []
+    for i in range(0, len(data), SLICE_BYTES):
+        block = line_counts(data[i : i + SLICE_BYTES])
+        if i and data[i - 1] != 10:  # goes on with the line before
+            blocks[-1][-1] += block[0]
+            block = block[1:]
+        if len(block):
+            blocks.append(block)
+    found = np.concatenate(blocks)
+    by_class, words, repeats, size = found[:, :6], found[:, 6], found[:, 7], found[:, 8]  # with the line break, so no line is empty
+    counts = np.array([t.count("\n") + 1 for t in texts])
     letters = by_class[:, 0] + by_class[:, 1]
     own = np.column_stack([
         by_class / size[:, None], by_class[:, 1] / (letters + 1), repeats / (words + 1),
@@ -141,19 +163,23 @@ def score_texts(texts: list[str], model: LineModel) -> np.ndarray:
     return np.add.reduceat(p * size, begins) / np.add.reduceat(size, begins)
 
 
-def learn(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1500, longest: int = 20_000) -> LineModel:
+def learn(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1500, row_chars: int = 5000) -> LineModel:
     """Fit the model on a bounded sample of labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; other values are ignored).  Of each label at
-    most ``rows_per_label`` rows are used, picked by a hash of doc_id; documents of more than ``longest``
-    characters are not learned from.  Both bounds keep the sample the same size for any corpus.
+    most ``rows_per_label`` rows are used, picked by a hash of doc_id.  From a text of more than
+    ``row_chars`` characters the whole lines within so many characters are taken, at a place that the
+    hash picks too.  Both bounds keep the sample the same size for any corpus.
     """
     known = labels.select("doc_id", "quality").dropna()
     chosen = [bounded_sample(known.where(F.col("quality") == label), "doc_id", rows_per_label) for label in (0, 1)]
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    sample = sample.withColumn("text", F.coalesce("text", F.lit("")))
-    small = sample.where(F.length("text") <= longest).orderBy("doc_id", "quality", "text").limit(2 * rows_per_label)
-    rows = small.collect()
+    text = F.coalesce("text", F.lit(""))
+    start = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.length(text) - row_chars + 1)
+    lines = F.split(F.substr(text, start + 1, F.lit(row_chars)), "\n")
+    inner = F.when(F.size(lines) > 2, F.slice(lines, F.lit(2), F.size(lines) - 2)).otherwise(lines)
+    sample = sample.withColumn("text", F.when(F.length(text) <= row_chars, text).otherwise(F.array_join(inner, "\n")))
+    rows = sample.orderBy("doc_id", "quality", "text").limit(2 * rows_per_label).collect()
     return fit([r.text for r in rows], np.array([r.quality for r in rows]))
 
 

@@ -55,6 +55,20 @@ def test_quality_of_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in quality.score_quality(docs, model).collect())
 
 
+def test_long_documents_teach_and_are_read_in_blocks(spark, monkeypatch):
+    # made-up junk and prose, each text longer than what is learned from one
+    texts = [("Buy NOW!!! $$$ 100% >>>\n" * 400, "The river runs past the old mill.\n" * 300)[i % 2] for i in range(40)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, quality int")
+    scored = quality.score_quality(docs, quality.learn(docs, labels, row_chars=500)).collect()
+    assert [r.predicted for r in sorted(scored)] == [i % 2 for i in range(40)]
+
+    whole = quality.line_features([*texts[:3], "", "one line " * 99])
+    monkeypatch.setattr(quality, "SLICE_BYTES", 1000)
+    for a, b in zip(whole, quality.line_features([*texts[:3], "", "one line " * 99]), strict=True):
+        assert a.shape == b.shape and np.abs(a - b).max() < 0.05
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(3)
     odds, pair, counts = rng.normal(size=7), rng.normal(size=(2, 2)), np.array([3, 4])
