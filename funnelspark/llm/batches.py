@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -25,6 +26,19 @@ def spans(sizes: Sequence[int], limit: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+#: A single space between two other characters: words of a byte-level vocabulary never reach across it.
+WORD_END = re.compile(r"(?<=\S)(?= \S)")
+
+
+def word_parts(text: str, size: int) -> Iterator[str]:
+    """``text`` in parts of ``size`` characters or a little more, each ending where a word ends."""
+    start = 0
+    while len(text) - start > size and (end := WORD_END.search(text, start + size)):
+        yield text[start : end.start()]
+        start = end.start()
+    yield text[start:]
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers (the finalizer of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

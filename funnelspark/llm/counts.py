@@ -20,24 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from funnelspark.llm.batches import spans
-from funnelspark.llm.packing import load_tokenizer
+from funnelspark.llm.batches import spans, word_parts
+from funnelspark.llm.packing import token_ids
 
 BATCH_BYTES = 1 << 20
-#: A single space between two other characters: words never hold it, whatever stands around.
-WORD_END = re.compile(r"(?<=\S)(?= \S)")
 COUNTS = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def pieces(text: str, size: int) -> Iterator[str]:
-    """``text`` in parts of ``size`` characters or a little more, each ending where a word ends."""
-    start = 0
-    while len(text) - start > size and (end := WORD_END.search(text, start + size)):
-        yield text[start : end.start()]
-        start = end.start()
-    yield text[start:]
-
-
 @cache
 def counter(vocabulary: str) -> tuple[Callable[[list[str]], list[int]], bool]:
     """Counts the tokens of each text for a vocabulary file; and whether texts may be cut between words."""
@@ -60,15 +49,7 @@ def counter(vocabulary: str) -> tuple[Callable[[list[str]], list[int]], bool]:
     special = spec["added_tokens"]
     if spec["normalizer"] or split | plain != split or any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in special):
         return count, False
-    fast = load_tokenizer(vocabulary)
-
-    def count_fast(texts: list[str]) -> list[int]:
-        try:
-            return [len(fast.encode(t, allowed_special="all")) for t in texts]
-        except ValueError:  # its pattern gives up on a million blanks in a row
-            return count(texts)
-
-    return count_fast, True
+    return lambda texts: [len(token_ids(vocabulary, t)) for t in texts], True
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -90,7 +71,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, batch_bytes: int = BATCH_BYTE
             for i, j in spans(sizes.tolist(), batch_bytes):
                 own = texts.slice(i, j - i).to_pylist()
                 if may_cut and j == i + 1:
-                    tokens.append(sum(count([part])[0] for part in pieces(own[0], batch_bytes)))
+                    tokens.append(sum(count([part])[0] for part in word_parts(own[0], batch_bytes)))
                 else:
                     tokens += count(own)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(tokens, pa.int64())], schema=COUNTS)

@@ -7,6 +7,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from funnelspark.llm import counts
+from funnelspark.llm.batches import word_parts
 
 TEXTS = [None, "", " ", "one", "It's <|endoftext|> here\n\n  x", "Ünï çode 漢字 😀　x\x1c y\x85z ", " a  b c' s 's " * 400, "z" * 5000, " " * 2_000_000,
          "w" + " " * 2_000_000 + "w", "same", "same"]
@@ -35,6 +36,6 @@ def test_counts_equal_the_library(spark, name, batch_bytes):
 
 def test_parts_end_between_words():
     text = "ab  cd\n ef gh " * 50
-    parts = list(counts.pieces(text, 20))
+    parts = list(word_parts(text, 20))
     assert "".join(parts) == text and len(parts) > 20
     assert all(p[0] == " " and p[1] != " " and not q[-1].isspace() for q, p in zip(parts, parts[1:]))

@@ -4,8 +4,6 @@ import hashlib
 import os
 import re
 import uuid
-import zlib
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -165,11 +163,26 @@ def test_lines_go_where_a_long_enough_run_stands_before(spark):
         assert fits(may.get(i, set()))
 
 
+@pytest.mark.parametrize("capacity, unused", [(128, 0.05), (2048, 0.015), (1000, 0.015)])
+def test_documents_are_cut_little(capacity, unused):
+    sizes = np.arange(1, 3 * capacity)
+    row, start, length = packing.cut(sizes, capacity, 32)
+    assert (np.bincount(row, length) == sizes).all()
+    order = np.lexsort((start, row))
+    assert (start[order] == (np.cumsum(length[order]) - length[order]) - (np.cumsum(sizes) - sizes)[row[order]]).all()
+    pieces = np.bincount(row)
+    assert pieces[:capacity].max() <= 3 and pieces[:capacity].mean() < 2.1 and (pieces - sizes // capacity).max() <= 4
+    assert (length >= np.minimum(32, sizes[row])).all()
+    place = capacity // (capacity // length)
+    assert (place - length).sum() < unused * length.sum()
+
+
 def test_packing_places_every_token_once(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = ["", None, "word " * 700, "a <|endoftext|> b", "Ünï çode 漢字 😀\n\n  x" * 9, "same", "same", "z" * 30_000]
+    texts = ["", None, "word " * 700, "a <|endoftext|> b", "Ünï çode 漢字 😀\n\n  x" * 9, "same", "same", "z" * 30_000, " " * 1_200_000]
+    texts += ["x " * n for n in range(150)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, "null id", "x")], "doc_id long, text string, start string")
-    rows = packing.pack(docs.repartition(3), file, capacity=64).collect()
+    rows = packing.pack(docs.repartition(3), file, capacity=128).collect()
     tokenizer, seen = Tokenizer.from_file(file), {}
     for r in rows:
         assert len(r.tokens) == 4 * r.length
@@ -182,10 +195,9 @@ def test_packing_places_every_token_once(spark):
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     for parts in sequences.values():
         parts.sort()
-        total = sum(n for _, n in parts)
         assert [o for o, _ in parts] == list(np.cumsum([0, *(n for _, n in parts[:-1])]))
-        assert total <= 64 and total & (total - 1) == 0
+        assert sum(n for _, n in parts) <= 128
+    assert sum(r.length for r in rows) > 0.97 * 128 * len(sequences)
     assert packing.pack(docs.limit(0), file).count() == 0
-    assert Counter(zlib.crc32(r.tokens) for r in rows)
     with pytest.raises(ValueError):
         packing.pack(docs, file, capacity=100)
