@@ -38,6 +38,11 @@ def cut(text: Column) -> Column:
         F.split(F.rtrim(marked, F.lit(MARK)), MARK, -1))
 
 
+def joined(first: str, lines: str) -> str:
+    """SQL for the text of some lines of ``cut``, read one by one, as slice() copies the whole array first."""
+    return f"array_join(transform(sequence({first}, {first} + {lines} - 1), i -> get(cut, i)), '')"
+
+
 def chunks(lines: DataFrame) -> DataFrame:
     """The marked chunks of texts given as line ``hashes``: first line ``n``, rolling ``hash`` and the lines around."""
     rolling = "transform(hashes, (h, i) -> IF(i < size(hashes) - 1, xxhash64(h, get(hashes, i + 1)), NULL))"
@@ -67,8 +72,9 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_set(reach)).alias("w"))
             .withColumn("starts", F.expr("filter(w, (x, i) -> i = 0 OR get(w, i - 1).shift <> x.shift OR get(w, i - 1).end < x.n)"))
             .withColumn("ends", F.expr("filter(w, (x, i) -> i = size(w) - 1 OR get(w, i + 1).shift <> x.shift OR get(w, i + 1).n > x.end)"))
-            .select(*ROW, "first_id", "first_hash", F.expr(
-                "transform(starts, (s, i) -> struct(s.n - s.shift AS first_n, s.n AS n, get(ends, i).end - s.n AS lines))").alias("runs")))
+            .select(*ROW, "first_id", "first_hash", F.arrays_zip("starts", "ends").alias("r"))
+            .select(*ROW, "first_id", "first_hash", F.expr("""transform(r, x -> struct(
+                x.starts.n - x.starts.shift AS first_n, x.starts.n AS n, x.ends.end - x.starts.n AS lines))""").alias("runs")))
 
 
 def remove_repeated_passages(docs: DataFrame, min_chars: int = 80, text: str = "text") -> DataFrame:
@@ -85,7 +91,7 @@ def remove_repeated_passages(docs: DataFrame, min_chars: int = 80, text: str = "
     names = [c for c in docs.columns if c != "removed_chars"]
     plain = with_row_key(docs.select("doc_id", F.col(text).alias("text")), "doc_id", "text")
     hashes = plain.withColumn("cut", cut(F.col("text"))).select(*ROW, F.expr("transform(cut, x -> xxhash64(x))").alias("hashes"))
-    runs = repeated_runs(hashes.where("size(hashes) > 1").checkpoint()).checkpoint()
+    runs = repeated_runs(hashes.checkpoint()).checkpoint()
 
     whole = with_row_key(docs.select(F.struct(*names).alias("row")), "row.doc_id", f"row.{text}")
     source = runs.select(F.col("row_id").alias("again_id"), F.col("row_hash").alias("again_hash"),
@@ -96,15 +102,16 @@ def remove_repeated_passages(docs: DataFrame, min_chars: int = 80, text: str = "
               # where a text repeats itself without a gap, what is repeated has to be long enough
               .withColumn("own", F.expr("again_id = row_id AND again_hash = row_hash"))
               .select(F.col("again_id").alias("row_id"), F.col("again_hash").alias("row_hash"), F.expr(f"""transform(
-                  filter(runs, r -> length(array_join(slice(cut, r.first_n + 1,
-                      IF(own, least(r.lines, r.n - r.first_n), r.lines)), '')) >= {min_chars}),
-                  r -> struct(r.n AS n, r.lines AS lines, array_join(slice(cut, r.first_n + 1, r.lines), '') AS body))""").alias("found")))
-    again = bodies.where("size(found) > 0").groupBy(*ROW).agg(F.flatten(F.collect_list("found")).alias("again"))
+                  filter(runs, r -> length({joined("r.first_n", "IF(own, least(r.lines, r.n - r.first_n), r.lines)")}) >= {min_chars}),
+                  r -> struct(r.n AS n, r.lines AS lines, {joined("r.first_n", "r.lines")} AS body))""").alias("found")))
+    # no test for empty arrays here, as Spark would push it down and cut the text anew for each run
+    again = bodies.groupBy(*ROW).agg(F.flatten(F.collect_list("found")).alias("again"))
 
     marked = (whole.join(again, ROW, "left")
               .withColumn("cut", F.when(F.col("again").isNotNull(), cut(F.col("row")[text])))
-              .withColumn("same", F.expr("filter(again, a -> array_join(slice(cut, a.n + 1, a.lines), '') = a.body)")))
-    kept = F.expr("array_join(filter(cut, (x, i) -> NOT exists(same, a -> i >= a.n AND i < a.n + a.lines)), '')")
+              .withColumn("same", F.expr(f"filter(again, a -> {joined('a.n', 'a.lines')} = a.body)")))
+    kept = F.expr("""array_join(transform(array_except(sequence(0, size(cut) - 1),
+        flatten(transform(same, a -> sequence(a.n, a.n + a.lines - 1)))), i -> get(cut, i)), '')""")
     result = marked.select("row", F.when(F.size("same") > 0, kept).otherwise(F.col("row")[text]).alias("kept"))
     return result.select(
         *(F.col("kept").alias(c) if c == text else F.col("row")[c].alias(c) for c in names),
