@@ -112,7 +112,8 @@ class FunnelConfig:
     sources: tuple[IntakeSource, ...] = (CONTACTACION, IA)
     allowed_statuses: tuple[str, ...] = ALLOWED_STATUSES
     period_from: _dt.date = _dt.date(2026, 3, 2)
-    period_to: _dt.date = _dt.date(2026, 3, 30)
+    #: Last intake day; None leaves the period open, and it is recorded as ending on the day of ``as_of``.
+    period_to: _dt.date | None = _dt.date(2026, 3, 30)
     cutoff: _dt.datetime = _dt.datetime(2026, 3, 30, 23, 59, 59)
     as_of: _dt.datetime = _dt.datetime(2026, 8, 1, 0, 0, 0)
     sales_day: _dt.date = _dt.date(2026, 3, 16)
@@ -125,9 +126,10 @@ class FunnelConfig:
     pipelines: tuple = ()
     flag_gross_rate: float = 0.20
 
-    def trend_days(self) -> list[_dt.date]:
-        n = (self.period_to - self.period_from).days
-        return [self.period_from + _dt.timedelta(days=i) for i in range(n + 1)]
+    @property
+    def last_day(self) -> _dt.date:
+        """The period's last day as later jobs use it."""
+        return self.period_to or self.as_of.date()
 
 
 DEFAULT = FunnelConfig()

@@ -2,9 +2,10 @@
 
 The history is the fact table of the funnel.  Rows are numbered per lead in
 order with :func:`ordered_steps`, which spreads large leads over tasks, so a
-robot lead owning a large share of events does not serialise the job.  Besides the published columns the DataFrame carries row position, row
-count and neighbour values that later operators (timeline, pivot, transitions,
-cutoff) reuse without another window.
+robot lead owning a large share of events does not serialise the job.  Besides
+the published columns the DataFrame carries row position, row count and
+neighbour values that later operators (timeline, pivot, transitions, cutoff)
+reuse without another window.
 """
 
 from __future__ import annotations
@@ -118,19 +119,42 @@ def published(history: DataFrame) -> DataFrame:
 def cut_history(history: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     """History as of a cutoff: rows up to it, tags moved to the last kept row.
 
-    Kept rows are the first ones of each lead, so their positions and previous
-    values stand; only the last-row marks change.
+    ``history`` comes from :func:`in_time_order`, so kept rows are the first steps of each lead and
+    their previous values stand; only the last-row marks change.
     """
     kept = history.where(F.col("event_ts") <= ntz(cutoff))
-    last_pos = kept.groupBy("lead_id").agg(F.max("row_pos").alias("_last"))
-    kept = kept.join(last_pos, "lead_id")
-    is_last = F.col("row_pos") == F.col("_last")
+    last_step = kept.groupBy("lead_id").agg(F.max("step").alias("_last"))
+    kept = kept.join(last_step, "lead_id")
+    is_last = F.col("step") == F.col("_last")
     return (kept.withColumn("tags", F.when(is_last, F.col("tags_text")))
             .withColumn("total_rows", F.col("_last"))
             .withColumn("next_ts", F.when(is_last, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("next_ts")))
             .drop("_last"))
 
 
+def in_time_order(history: DataFrame) -> DataFrame:
+    """``history`` with each row's ``step`` by time, and ``prev_pipeline`` and ``next_ts`` of the steps around it.
+
+    Rows are numbered with the creation first.  The two orders differ only for leads whose card was
+    created after their first move: there the creation moves behind the ``_k`` moves before it.
+    """
+    late = history.where((F.col("seq") == 0) & (F.col("next_ts") < F.col("event_ts"))).select(
+        "lead_id", F.col("event_ts").alias("_created"), F.col("pipeline").alias("_pipeline"))
+    earlier = F.col("event_ts") < F.col("_created")
+    around = history.where("seq > 0").join(late, "lead_id").groupBy("lead_id", "_created", "_pipeline").agg(
+        F.count_if(earlier).cast("int").alias("_k"), F.max_by("pipeline", F.when(earlier, F.col("seq"))).alias("_before"),
+        F.min(F.when(~earlier, F.col("event_ts"))).alias("_after"))
+    same, creation = F.col("_created").isNull(), F.col("seq") == 0
+    pos, k = F.col("row_pos"), F.col("_k")
+    return history.join(around, "lead_id", "left").withColumns({
+        "step": F.when(same, pos).when(creation, k + 1).when(earlier, pos - 1).otherwise(pos),
+        "prev_pipeline": F.when(same, F.col("prev_pipeline")).when(creation, F.col("_before"))
+        .when(pos == 2, F.lit(None)).when(pos == k + 2, F.col("_pipeline")).otherwise(F.col("prev_pipeline")),
+        "next_ts": F.when(same, F.col("next_ts")).when(creation, F.col("_after"))
+        .when(pos == k + 1, F.col("_created")).otherwise(F.col("next_ts")),
+    }).drop("_created", "_pipeline", "_k", "_before", "_after")
+
+
 def stage_label(stage: Column, pipeline: Column, unknown: str | None = None) -> Column:
     """``pipeline: stage``; the stage alone when the pipeline is blank; null (or ``unknown``) without a stage."""
     blank = pipeline.isNull() | (F.trim(pipeline) == "")
@@ -150,11 +174,11 @@ def first_entry_pivot(history: DataFrame) -> DataFrame:
     change = (F.col("prev_pipeline").isNotNull() & (F.trim(F.col("prev_pipeline")) != "")
               & ~F.col("prev_pipeline").eqNullSafe(F.col("pipeline")))
     parts = h.where(change).select(
-        "lead_id", BUCKET, "event_ts", "seq",
+        "lead_id", BUCKET, "seq",
         F.concat(F.col("prev_pipeline"), F.lit(" → "), F.coalesce(F.col("pipeline"), F.lit("None")),
                  F.lit(" ("), minute_label(F.col("event_ts")), F.lit(")")).alias("part"))
     changes = ordered_concat(parts, "lead_id", "; ").withColumnRenamed("text", "pipeline_changes")
-    current = h.groupBy("lead_id").agg(F.max_by("pipeline", F.struct("event_ts", "seq")).alias("current_pipeline"))
+    current = h.groupBy("lead_id").agg(F.max_by("pipeline", "seq").alias("current_pipeline"))
     per_lead = current.join(changes, "lead_id", "left")
     out = entries.join(per_lead, "lead_id")
     ranks = entries.select("stage_label", "o").groupBy("stage_label").agg(F.min("o").alias("o"))
@@ -166,12 +190,12 @@ def first_entry_pivot(history: DataFrame) -> DataFrame:
 
 
 def ordered_concat(parts: DataFrame, key: str, sep: str) -> DataFrame:
-    """Join ``part`` strings per key in (event_ts, seq) order, bucket by bucket.
+    """Join ``part`` strings per key in seq order, bucket by bucket.
 
     Each (key, bucket) is sorted and joined on its own, then the bucket strings
     are joined in bucket order, so a hot key is assembled from bounded pieces.
     """
     per_bucket = parts.groupBy(key, BUCKET).agg(F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("event_ts", "seq", "part"))), lambda x: x["part"]), sep).alias("s"))
+        F.array_sort(F.collect_list(F.struct("seq", "part"))), lambda x: x["part"]), sep).alias("s"))
     return per_bucket.groupBy(key).agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct(BUCKET, "s"))), lambda x: x["s"]), sep).alias("text"))

@@ -151,7 +151,8 @@ def intake_rows(files: DataFrame, cells: DataFrame, cfg: FunnelConfig) -> DataFr
     Columns: ``source, source_order, file_id, path, sheet, row_no, status,
     status_ok, lead_text, lead_ok, main_ts, fallback_ts, effective_ts,
     used_fallback, cohort_ts, in_period, main_raw, fallback_raw``.
-    Column positions are resolved once per sheet header, not per row.
+    Column positions are resolved once per sheet header, not per row.  Workbooks of
+    :func:`missing_columns` give no rows.
     """
     sources = cfg.sources
     good = screen_files(files, sources).where(F.col("reason").isNull()).select("file_id", "source", "path", "sheet")
@@ -167,7 +168,8 @@ def intake_rows(files: DataFrame, cells: DataFrame, cfg: FunnelConfig) -> DataFr
         _column_index(_by_source(sources, "date_column")).alias("_i_main"),
         F.when(fb_name.isNotNull(), _column_index(fb_name)).alias("_i_fb"),
         _column_index(_by_source(sources, "cohort_date_column")).alias("_i_cohort"),
-    )
+        fb_name.isNull().alias("_no_fb"),
+    ).where("_i_status IS NOT NULL AND _i_lead IS NOT NULL AND _i_main IS NOT NULL AND _i_cohort IS NOT NULL AND (_no_fb OR _i_fb IS NOT NULL)")
     body = rows.where(_row_is_nonempty(F.col("cells"))).join(headers, ["file_id", "sheet"]) \
         .where(F.col("row_no") > F.col("header_row"))
     allowed = [fold_py(s) for s in cfg.allowed_statuses]
@@ -202,10 +204,58 @@ def intake_rows(files: DataFrame, cells: DataFrame, cfg: FunnelConfig) -> DataFr
     out = out.withColumn("lead_ok", ~F.coalesce(excluded, F.lit(False)))
     out = out.withColumn("effective_ts", F.coalesce("main_ts", "fallback_ts"))
     out = out.withColumn("used_fallback", F.col("main_ts").isNull() & F.col("fallback_ts").isNotNull())
+    return within_period(out, cfg)
+
+
+def within_period(rows: DataFrame, cfg: FunnelConfig) -> DataFrame:
+    """``rows`` with ``in_period`` for the period of ``cfg``; an open period has no last day."""
     day = F.to_date("effective_ts")
-    out = out.withColumn("in_period", F.coalesce(
-        (day >= date_lit(cfg.period_from)) & (day <= date_lit(cfg.period_to)), F.lit(False)))
-    return out
+    inside = day >= date_lit(cfg.period_from)
+    if cfg.period_to is not None:
+        inside &= day <= date_lit(cfg.period_to)
+    return rows.withColumn("in_period", F.coalesce(inside, F.lit(False)))
+
+
+def column_audit(files: DataFrame, cells: DataFrame, cfg: FunnelConfig) -> DataFrame:
+    """Where each readable workbook has each configured column of its source, and the kinds of its cells.
+
+    ``column_no`` counts from 1 and is null for a missing column; a sheet without rows misses all.
+    Blank text is not counted.  Cells are counted by position within each task before the shuffle.
+    """
+    good = screen_files(files, cfg.sources).where(F.col("reason").isNull()).select("file_id", "source", "path", "sheet")
+    rows = distinct_rows(cells.join(good, ["file_id", "sheet"], "left_semi"))
+    headers = sheet_headers(rows)
+    named = None
+    for s in cfg.sources:
+        columns = F.array(*(F.struct(F.lit(c).alias("column_name"), F.lit(fold_py(c)).alias("folded")) for c in s.output_columns))
+        named = F.when(F.col("source") == s.name, columns) if named is None else named.when(F.col("source") == s.name, columns)
+    place = F.array_position(F.transform("names", lambda n: fold(n)), F.col("c.folded"))
+    wanted = good.join(headers, ["file_id", "sheet"], "left").select("*", F.explode(named).alias("c")).select(
+        "file_id", "source", "path", "c.column_name", F.nullif(place, F.lit(0)).cast("int").alias("column_no"))
+
+    below = rows.join(headers.select("file_id", "sheet", "header_row", F.size("names").alias("width")), ["file_id", "sheet"])
+    body = below.where("row_no > header_row").select("file_id", F.posexplode(F.expr("slice(cells, 1, width)")).alias("i", "cell"))
+    kind = F.when(~cell_is_empty(F.col("cell")), F.col("cell.kind"))
+    counts = body.groupBy("file_id", (F.col("i") + 1).alias("column_no")).agg(
+        *(F.count_if(kind == k).alias(f"{k}_cells") for k in ("text", "number", "date")))
+    return wanted.join(counts, ["file_id", "column_no"], "left").select(
+        "file_id", "column_name", "source", "path", "column_no",
+        *(F.coalesce(f"{k}_cells", F.lit(0)).alias(f"{k}_cells") for k in ("text", "number", "date")))
+
+
+def missing_columns(files: DataFrame, cells: DataFrame, cfg: FunnelConfig) -> DataFrame:
+    """Workbooks that lack a column which the intake filters by, with the missing names as the reason.
+
+    Their rows can't be judged, so none of them is kept.
+    """
+    needed = {s.name: [c for c in (s.status_column, s.lead_column, s.date_column, s.fallback_date_column, s.cohort_date_column) if c]
+              for s in cfg.sources}
+    filtered_by = F.lit(False)
+    for source, names in needed.items():
+        filtered_by |= (F.col("source") == source) & F.col("column_name").isin(names)
+    lacking = column_audit(files, cells, cfg).where(F.col("column_no").isNull() & filtered_by)
+    return lacking.groupBy("file_id", "source", "path").agg(
+        F.concat(F.lit("missing_column: "), F.array_join(F.array_sort(F.collect_list("column_name")), ", ")).alias("reason"))
 
 
 def kept_rows(rows: DataFrame) -> DataFrame:

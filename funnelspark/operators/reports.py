@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from funnelspark import config as C
 from funnelspark.functions import date_lit, fold, fold_py, round_half_even
+from funnelspark.operators.categories import is_unclassified
 from funnelspark.operators.ordering import ordered_position
 
 TOTAL = "TOTAL"
@@ -125,6 +126,23 @@ def package_figures(rows: DataFrame, day: _dt.date) -> DataFrame:
             .join(sums, "advisor_name"))
 
 
+def report_totals(rows: DataFrame, day: _dt.date) -> DataFrame:
+    """The closing line of a general report, in one row: what it covers and what was sold on ``day``.
+
+    Without report rows there is no line.  A stage that no category rule knows counts once, as written.
+    """
+    sold = F.to_date("first_won_ts") == date_lit(day)
+    stage = F.struct("current_stage")  # a struct, so that a missing stage is counted
+    totals = rows.agg(
+        F.count_distinct("advisor_name").alias("advisors"), F.count_distinct("lead_id").alias("leads"),
+        F.count_distinct(F.when(is_unclassified(F.col("current_stage")), stage)).alias("unclassified_stages"),
+        F.count_if(sold).alias("day_sales"),
+        F.coalesce(F.sum(F.when(sold, F.col("amount"))), F.lit(0)).cast("decimal(18,2)").alias("day_amount"))
+    several = rows.groupBy("lead_id").agg(F.count_distinct("advisor_name").alias("n")).where("n > 1")
+    return totals.where("advisors > 0").select(
+        "advisors", "leads", several.agg(F.count("*")).scalar().alias("double_counted"), "unclassified_stages", "day_sales", "day_amount")
+
+
 def idle_leads(rows: DataFrame, state: DataFrame, min_days: float) -> DataFrame:
     """Open leads that have not moved for more than ``min_days``, longest idle first for each advisor."""
     idle = rows.where(F.col("category").isin(*C.OPEN_CATEGORIES) & (F.col("idle_days") > min_days)).select(

@@ -30,7 +30,7 @@ ADVISOR_STATE_COLUMNS = ["advisor_name", "lead_id", "current_stage", "category",
 
 
 def last_rows(history: DataFrame) -> DataFrame:
-    """Each lead's last history row (by event time, then seq)."""
+    """Each lead's last history row (by seq)."""
     return history.where(F.col("row_pos") == F.col("total_rows"))
 
 
@@ -55,15 +55,14 @@ def lead_state(history: DataFrame, leads: DataFrame, as_of: _dt.datetime,
     h = history.join(leads.select("lead_id", "origin"), "lead_id")
     if cutoff is not None:
         h = h.where(F.col("event_ts") <= ntz(cutoff))
-    order = F.struct("event_ts", "seq")
     agg = h.groupBy("lead_id").agg(
         F.max_by(F.struct("pipeline", "new_stage", "event_ts", "created_ts", "business_status", "ruling_date",
-                          "amount", "loss_reason", "mailbox", "origin"), order).alias("l"),
-        F.min_by("previous_stage", order).alias("first_prev"),
+                          "amount", "loss_reason", "mailbox", "origin"), "seq").alias("l"),
+        F.min_by("previous_stage", "seq").alias("first_prev"),
         F.count(F.lit(1)).cast("int").alias("total_moves"),
         F.min(F.when(is_won(F.col("new_stage")), F.col("event_ts"))).alias("first_won_ts"),
     )
-    parts = h.select("lead_id", BUCKET, "event_ts", "seq", F.concat(
+    parts = h.select("lead_id", BUCKET, "seq", F.concat(
         stage_label(F.col("new_stage"), F.col("pipeline"), UNKNOWN_STAGE),
         F.lit(" ("), minute_label(F.col("event_ts")), F.lit(")")).alias("part"))
     routes = ordered_concat(parts, "lead_id", " → ")
@@ -105,8 +104,12 @@ def advisor_rows(state: DataFrame, leads: DataFrame, roster: DataFrame, credit:
     m = m.join(c, "lead_id", "left")
     keep = F.col("_credit").isNull() if absent_keeps else F.lit(False)
     m = m.where(keep | F.array_contains(F.coalesce(F.col("_credit"), F.array().cast("array<string>")), F.col("_fa")))
-    rows = m.select("advisor_name", "lead_id").join(state, "lead_id")
-    rows = rows.withColumn("_cat", category_rank(F.col("category")))
+    return number_rows(m.select("advisor_name", "lead_id").join(state, "lead_id"))
+
+
+def number_rows(rows: DataFrame) -> DataFrame:
+    """``row_pos`` within each advisor's report rows: by category, then longest idle first."""
+    rows = rows.drop("row_pos").withColumn("_cat", category_rank(F.col("category")))
     ranked = ordered_position(rows, ["advisor_name"], [F.asc_nulls_last("_cat"), F.desc_nulls_last("idle_days"),
                                                        F.asc("lead_id")], "row_pos")
     return ranked.withColumn("row_pos", F.col("row_pos").cast("int")).drop("_cat")

@@ -46,6 +46,27 @@ class Funnel:
             self._run_dir = f"{base.rstrip('/')}/funnel-run-{uuid.uuid4().hex}"
         return self._run_dir
 
+    def variant(self, cfg: FunnelConfig, **given: DataFrame) -> Funnel:
+        """A run with other settings or some other tables, which are ``given`` by name.
+
+        It shares this run's cards, events and intake rows, as they do not depend on the settings that
+        reports change, and writes its own tables below this run's folder.
+        """
+        run = Funnel(self.spark, self.root, cfg, self._materialize)
+        run._run_dir = f"{self.run_dir}/variant-{uuid.uuid4().hex}"
+        shared = {"cards": self.cards, "rejected_files": self.rejected_files,
+                  "intake_rows": intake.within_period(self.intake_rows, cfg)}
+        if "events" not in given:
+            shared |= {"events": self.events, "tag_dates": self.tag_dates}
+        vars(run).update(shared | given)
+        return run
+
+    def as_exported_before(self, export_file: str) -> Funnel:
+        """The run as it was known when only the event exports before ``export_file`` had landed."""
+        landed = self.t.crm_events.where(F.col("export_file") < export_file)
+        events = crm.funnel_events(landed, self.t.crm_leads, self.cfg.utc_offset_hours)
+        return self.variant(self.cfg, cohort=self.cohort, events=self._keep(events))
+
     def close(self) -> None:
         """Delete this run's folder.  DataFrames that came from the run can't be read afterwards."""
         self.closed = True
@@ -66,6 +87,12 @@ class Funnel:
     def intake_rows(self) -> DataFrame:
         return self._keep(intake.intake_rows(self.t.intake_files, self.t.intake_cells, self.cfg), "intake_rows")
 
+    @cached_property
+    def rejected_files(self) -> DataFrame:
+        """Files that are no workbook, or lack their sheet or a column that the intake filters by."""
+        files = intake.rejected_files(self.t.intake_files, self.cfg.sources)
+        return self._keep(files.unionByName(intake.missing_columns(self.t.intake_files, self.t.intake_cells, self.cfg)), "rejected_files")
+
     @cached_property
     def cohort(self) -> DataFrame:
         return self._keep(intake.build_cohort(self.intake_rows), "cohort")
@@ -109,7 +136,7 @@ class Funnel:
     # ------------------------------------------------------------ history
     @cached_property
     def history_leads(self) -> DataFrame:
-        return history.history_leads(self.cohort, self.cards, self.cfg.period_to)
+        return history.history_leads(self.cohort, self.cards, self.cfg.last_day)
 
     @cached_property
     def history(self) -> DataFrame:

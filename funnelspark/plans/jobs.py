@@ -12,18 +12,24 @@ from __future__ import annotations
 
 import datetime as _dt
 import functools
+import logging
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.functions import cell_text, fold, fold_py
-from funnelspark.operators import analytics, history, intake, quality, reports
+from funnelspark.config import FunnelConfig
+from funnelspark.functions import cell_text, end_of_day, fold, fold_py
+from funnelspark.operators import analytics, history, intake, quality, reports, state
 from funnelspark.operators.categories import lead_category
-from funnelspark.plans.funnel import Funnel
+from funnelspark.plans.funnel import Funnel, funnel
+from funnelspark.sources.files import list_folder, path_exists
 
-MANIFEST_SCHEMA = ("job string, period_from date, period_to date, rows bigint, leads bigint, "
-                   "run_at timestamp_ntz, location string")
+LOG = logging.getLogger(__name__)
+
+MANIFEST_SCHEMA = ("job string, period_from date, period_to date, first_day date, last_day date, rows bigint, "
+                   "leads bigint, run_at timestamp_ntz, location string")
 
 # Saved-history headers of earlier releases and of the export layout, mapped to current names.
 HISTORY_HEADERS = {
@@ -53,53 +59,36 @@ HISTORY_OPTIONAL = {
 }
 
 
-def _now() -> _dt.datetime:
-    return _dt.datetime.now().replace(microsecond=0)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """Names in a folder; none if it does not exist."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+def _new_folder(parent: str, run_at: _dt.datetime | None = None) -> str:
+    """A new folder whose name sorts by time."""
+    return f"{parent}/{run_at or _dt.datetime.now():%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
 
 
 # ------------------------------------------------------------------ manifest
 
-def append_manifest(spark: SparkSession, out_root: str, job: str, period_from: _dt.date, period_to: _dt.date,
-                    counts: DataFrame, run_at: _dt.datetime, location: str) -> None:
-    """Append one manifest row; ``counts`` is a one-row DataFrame with ``rows`` and ``leads``."""
+def append_manifest(spark: SparkSession, out_root: str, job: str, cfg: FunnelConfig, counts: DataFrame,
+                    run_at: _dt.datetime, location: str) -> None:
+    """Append one manifest row; ``counts`` is a one-row DataFrame with ``rows`` and ``leads``.
+
+    ``first_day`` and ``last_day`` of a cohort run are the cohort's own first and last date.
+    """
+    days = [F.col(c) if c in counts.columns else F.lit(None).cast("date").alias(c) for c in ("first_day", "last_day")]
     row = counts.select(
-        F.lit(job).alias("job"), F.lit(period_from).alias("period_from"), F.lit(period_to).alias("period_to"),
+        F.lit(job).alias("job"), F.lit(cfg.period_from).alias("period_from"), F.lit(cfg.last_day).alias("period_to"), *days,
         F.col("rows").cast("long"), F.col("leads").cast("long"),
-        F.lit(run_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("run_at"),
+        F.lit(run_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("run_at"),
         F.lit(location).alias("location"))
     row.coalesce(1).write.mode("append").parquet(f"{out_root}/manifest")
 
 
-def latest_manifest(spark: SparkSession, out_root: str) -> DataFrame:
-    """The latest valid record of each job."""
+def latest_manifest(spark: SparkSession, out_root: str, *by: str) -> DataFrame:
+    """The latest valid record of each job, or of each job and value of the columns ``by``."""
     path = f"{out_root}/manifest"
     if not path_exists(spark, path):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    m = spark.read.parquet(path).where(F.col("period_from").isNotNull() & F.col("period_to").isNotNull())
-    best = m.groupBy("job").agg(F.max_by(F.struct(*[c for c in m.columns if c != "job"]), "run_at").alias("r"))
-    return best.select("job", "r.*")
-
-
-def recorded_period(spark: SparkSession, out_root: str, cohort: DataFrame) -> DataFrame:
-    """Period of the latest cohort run; without a valid record, the cohort's first and last day."""
-    rec = latest_manifest(spark, out_root).where(F.col("job") == "cohort") \
-        .select("period_from", "period_to", F.lit(0).alias("_o"))
-    fallback = intake.cohort_period(cohort).select(
-        F.col("first_day").alias("period_from"), F.col("last_day").alias("period_to"), F.lit(1).alias("_o"))
-    return rec.unionByName(fallback).orderBy("_o").limit(1).drop("_o")
+    m = spark.read.schema(MANIFEST_SCHEMA).parquet(path).where(F.col("period_from").isNotNull() & F.col("period_to").isNotNull())
+    best = m.groupBy("job", *by).agg(F.max_by(F.struct(*m.columns), "run_at").alias("r"))
+    return best.select("r.*")
 
 
 # ------------------------------------------------------------------ cohort
@@ -115,31 +104,50 @@ def source_tables(run: Funnel) -> dict[str, DataFrame]:
     heads = intake.sheet_headers(cells).select("file_id", "sheet", F.transform("names", lambda n: fold(n)).alias("fn"))
     out = {}
     for s in cfg.sources:
-        idx = [F.array_position(F.col("fn"), F.lit(fold_py(name))).alias(f"_i{k}")
-               for k, name in enumerate(s.output_columns)]
-        h = heads.select("file_id", "sheet", *idx)
-        body = cells.join(h, ["file_id", "sheet"]).join(extract.where(F.col("source") == s.name), ["file_id", "sheet", "row_no"])
-        cols = [cell_text(F.when(F.col(f"_i{k}") > 0, F.get(F.col("cells"), (F.col(f"_i{k}") - 1).cast("int"))))
-                .alias(name) for k, name in enumerate(s.output_columns)]
-        out[s.name] = body.select("position", *cols)
+        places = F.array(*(F.array_position(F.col("fn"), F.lit(fold_py(name))).cast("int") for name in s.output_columns))
+        body = cells.join(heads.select("file_id", "sheet", places.alias("places")), ["file_id", "sheet"]).join(
+            extract.where(F.col("source") == s.name), ["file_id", "sheet", "row_no"])
+        # one expression for all columns, as a projection that repeats it for each is too large to compile
+        texts = F.transform("places", lambda i: cell_text(F.when(i > 0, F.get(F.col("cells"), i - 1))))
+        out[s.name] = body.select("position", texts.alias("texts")).select(
+            "position", *(F.get("texts", F.lit(k)).alias(name) for k, name in enumerate(s.output_columns)))
     return out
 
 
 def cohort_job(run: Funnel, out_root: str) -> str:
-    """Write the cohort, one intake table per source and the file rejects; then record the run."""
+    """Write the cohort, one intake table per source, the file rejects and missing columns; then record the run."""
     spark, cfg = run.spark, run.cfg
-    run_at = _now()
-    loc = f"{out_root}/cohort_runs/{run_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run_at = _dt.datetime.now()
+    loc = _new_folder(f"{out_root}/cohort_runs", run_at)
     run.cohort.write.parquet(f"{loc}/cohort")
     for name, df in source_tables(run).items():
         df.write.parquet(f"{loc}/intake/{name}")
-    intake.rejected_files(run.t.intake_files, cfg.sources).write.parquet(f"{loc}/rejected_files")
+    run.rejected_files.write.parquet(f"{loc}/rejected_files")
     written = spark.read.parquet(f"{loc}/cohort")
-    counts = written.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("lead_id").alias("leads"))
-    append_manifest(spark, out_root, "cohort", cfg.period_from, cfg.period_to, counts, run_at, loc)
+    counts = written.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("lead_id").alias("leads"),
+                         F.to_date(F.min("cohort_ts")).alias("first_day"), F.to_date(F.max("cohort_ts")).alias("last_day"))
+    append_manifest(spark, out_root, "cohort", cfg, counts, run_at, loc)
     return loc
 
 
+def recorded_run(run: Funnel, out_root: str, period_from: _dt.date | None = None) -> Funnel:
+    """The run that history and reports continue with: cohort, period and cutoff of a recorded cohort run.
+
+    The latest record counts, or the latest of the period that begins on ``period_from``.  Without one
+    the run's own cohort is used, and its first and last date are the period.
+    """
+    records = latest_manifest(run.spark, out_root, "period_from").where(F.col("job") == "cohort")
+    if period_from is not None:
+        records = records.where(F.col("period_from") == F.lit(period_from))
+    record = records.orderBy(F.desc("run_at")).first()
+    if record is None:
+        days = intake.cohort_period(run.cohort).first()
+        first, last, cohort = days.first_day, days.last_day, run.cohort
+    else:
+        first, last, cohort = record.period_from, record.period_to, run.spark.read.parquet(f"{record.location}/cohort")
+    return run.variant(replace(run.cfg, period_from=first, period_to=last, cutoff=end_of_day(last)), cohort=cohort)
+
+
 # ------------------------------------------------------------------ history
 
 def check_configured_pipelines(run: Funnel) -> None:
@@ -157,13 +165,13 @@ def history_job(run: Funnel, out_root: str) -> str:
     """Write history and first-entry pivot to a new run folder, then publish it in the manifest."""
     spark, cfg = run.spark, run.cfg
     check_configured_pipelines(run)
-    run_at = _now()
-    loc = f"{out_root}/history_runs/{run_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run_at = _dt.datetime.now()
+    loc = _new_folder(f"{out_root}/history_runs", run_at)
     history.published(run.history).write.parquet(f"{loc}/history")
     history.first_entry_pivot(run.history).write.parquet(f"{loc}/pivot")
     written = spark.read.parquet(f"{loc}/history")
     counts = written.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("lead_id").alias("leads"))
-    append_manifest(spark, out_root, "history", cfg.period_from, cfg.period_to, counts, run_at, loc)
+    append_manifest(spark, out_root, "history", cfg, counts, run_at, loc)
     return loc
 
 
@@ -206,7 +214,7 @@ def write_side_tables(run: Funnel, out_dir: str) -> None:
     run.live_attribution.select("lead_id", F.explode("advisors").alias("advisor_name")) \
         .write.mode("overwrite").parquet(f"{out_dir}/assignments")
     run.tag_dates.select("lead_id", "advisor_name", "tagged_at").write.mode("overwrite").parquet(f"{out_dir}/tag_dates")
-    history.late_rulings(run.cohort, run.cards, run.cfg.period_to).select("lead_id") \
+    history.late_rulings(run.cohort, run.cards, run.cfg.last_day).select("lead_id") \
         .write.mode("overwrite").parquet(f"{out_dir}/discarded")
 
 
@@ -237,32 +245,39 @@ def published_package(spark: SparkSession, out_root: str, report_date: _dt.date,
     return f"{base}/{max(versions)}" if versions else base
 
 
+class EmptyPackage(ValueError):
+    """No advisor has a lead for the package, so there is nothing to write."""
+
+
 def write_report_package(run: Funnel, out_root: str, report_date: _dt.date, prefix: str,
                          cutoff: _dt.datetime | None = None, statuses: tuple[str, ...] | None = None) -> str:
     """Per-advisor state, summary and timeline plus the general tables, as one dated package.
 
     Live mode by default; with ``cutoff`` the package is built as of that time.  With ``statuses``
-    every table covers only leads that carry one of these business statuses.  The tables go to a new
-    version folder, which readers see once all of them are written.
+    every table covers only leads that carry one of these business statuses.  Sales are those of
+    ``report_date``.  The tables go to a new version folder, which readers see once all of them are written.
     """
     spark, cfg = run.spark, run.cfg
     rows = run.advisor_cutoff(cutoff) if cutoff else run.advisor_live
     lead_states = run.state_cutoff(cutoff) if cutoff else run.state_live
     if statuses is not None:
-        rows = rows.join(quality.status_leads(run.history, statuses), "lead_id", "left_semi")
-    if not rows.limit(1).collect():
-        raise ValueError("no advisor has report leads for this package")
-    path = f"{package_path(out_root, report_date, prefix)}/version-{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        rows = state.number_rows(rows.join(quality.status_leads(run.history, statuses), "lead_id", "left_semi"))
+    if rows.isEmpty():
+        raise EmptyPackage(f"no advisor has report leads for package {prefix} of {report_date}")
+    path = _new_folder(package_path(out_root, report_date, prefix))
     rows.write.mode("overwrite").partitionBy("advisor_name").parquet(f"{path}/state")
     reports.category_summary(rows).write.mode("overwrite").partitionBy("advisor_name").parquet(f"{path}/summary")
-    moves = history.cut_history(run.history, cutoff) if cutoff else run.history
+    moves = history.in_time_order(run.history)
+    if cutoff:
+        moves = history.cut_history(moves, cutoff)
     tl = analytics.timeline(moves, lead_states, cutoff or cfg.as_of)
     tl.join(rows.select("advisor_name", "lead_id"), "lead_id").write.mode("overwrite") \
         .partitionBy("advisor_name").parquet(f"{path}/timeline")
     board = reports.effectiveness(rows, cfg.flag_gross_rate)
     board.write.mode("overwrite").parquet(f"{path}/effectiveness")
     reports.amount_granted(rows).write.mode("overwrite").parquet(f"{path}/amount")
-    reports.sales_of_day(rows, lead_states, cfg.sales_day).write.mode("overwrite").parquet(f"{path}/sales")
+    reports.sales_of_day(rows, lead_states, report_date).write.mode("overwrite").parquet(f"{path}/sales")
+    reports.report_totals(rows, report_date).write.mode("overwrite").parquet(f"{path}/totals")
     reports.general_detail(rows, lead_states, board).write.mode("overwrite").parquet(f"{path}/detail")
     spark.range(1).write.parquet(f"{path}/complete")
     return path
@@ -278,9 +293,8 @@ STATUS_PACKAGES = {
 def status_report_packages(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the cutoff package of each choice of business statuses and return their key figures.
 
-    A choice that no advisor's lead carries is left out.
+    A choice that no advisor's lead carries is reported in the log and not written.
     """
-    from funnelspark.plans.funnel import funnel
 
     run = funnel(spark, root)
     day, out_root = run.cfg.cutoff.date(), out_root or f"{run.run_dir}/reports"
@@ -288,12 +302,13 @@ def status_report_packages(spark: SparkSession, root: str, out_root: str | None
     for prefix, statuses in STATUS_PACKAGES.items():
         try:
             path = write_report_package(run, out_root, day, prefix, run.cfg.cutoff, statuses)
-        except ValueError:
+        except EmptyPackage as empty:
+            LOG.warning("%s", empty)
             continue
         figures.append(reports.package_figures(spark.read.parquet(f"{path}/state"), day)
                        .select(F.lit(prefix).alias("package"), "*"))
     if not figures:
-        raise ValueError("no package has any lead")
+        return reports.package_figures(run.advisor_cutoff().limit(0), day).select(F.lit("").alias("package"), "*")
     return functools.reduce(DataFrame.unionByName, figures)
 
 
@@ -311,8 +326,6 @@ def read_package_states(spark: SparkSession, out_root: str, report_date: _dt.dat
 
 def report_package_build(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the live package for the configured reference day and list what was written."""
-    from funnelspark.plans.funnel import funnel
-
     run = funnel(spark, root)
     out_root = out_root or f"{run.run_dir}/reports"
     day = run.cfg.as_of.date()
@@ -332,22 +345,63 @@ def report_package_build(spark: SparkSession, root: str, out_root: str | None =
     return out
 
 
+#: Intake periods of the monthly comparison; the last one is still open.
+MONTHS = (
+    (_dt.date(2026, 2, 1), _dt.date(2026, 2, 28)),
+    (_dt.date(2026, 3, 1), _dt.date(2026, 3, 31)),
+    (_dt.date(2026, 4, 1), _dt.date(2026, 4, 30)),
+    (_dt.date(2026, 5, 1), None),
+)
+
+
+def period_job(run: Funnel, out_root: str, period_from: _dt.date, period_to: _dt.date | None) -> str:
+    """Run cohort, history and leaderboard for one intake period.
+
+    History and leaderboard take their period from the record that the cohort run left.  Running a
+    period again adds newer records of this period, which readers then follow; the others stay as they are.
+    """
+    cohort_job(run.variant(replace(run.cfg, period_from=period_from, period_to=period_to)), out_root)
+    later = recorded_run(run, out_root, period_from)
+    history_job(later, out_root)
+    run_at = _dt.datetime.now()
+    loc = _new_folder(f"{out_root}/leaderboard_runs", run_at)
+    rows = later.advisor_cutoff()
+    reports.effectiveness(rows, run.cfg.flag_gross_rate).select(
+        F.lit(later.cfg.period_from).alias("period_from"), F.lit(later.cfg.period_to).alias("period_to"), "*").write.parquet(loc)
+    counts = rows.agg(F.count("*").alias("rows"), F.count_distinct("lead_id").alias("leads"))
+    append_manifest(run.spark, out_root, "leaderboard", later.cfg, counts, run_at, loc)
+    return loc
+
+
+def period_leaderboards(spark: SparkSession, out_root: str) -> DataFrame:
+    """The latest leaderboard of every period that was run."""
+    records = latest_manifest(spark, out_root, "period_from").where(F.col("job") == "leaderboard")
+    # one row for each period
+    return spark.read.parquet(*(r.location for r in records.select("location").collect())).select(
+        "period_from", "period_to", "advisor_name", "won", "closable", "total", "net_rate", "gross_rate")
+
+
+def period_backfill(spark: SparkSession, root: str, out_root: str | None = None, periods: tuple = MONTHS) -> DataFrame:
+    """Run every period from its own intake and compare the advisors' close rates between them."""
+    run = funnel(spark, root)
+    out_root = out_root or _output(run, "periods")
+    for first, last in periods:
+        period_job(run, out_root, first, last)
+    return period_leaderboards(spark, out_root)
+
+
 def _output(run: Funnel, name: str) -> str:
     return f"{run.run_dir}/{name}-{uuid.uuid4().hex[:8]}"
 
 
 def publish_cohort(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Run the cohort job and return the cohort it wrote."""
-    from funnelspark.plans.funnel import funnel
-
     run = funnel(spark, root)
     return spark.read.parquet(f"{cohort_job(run, out_root or _output(run, 'cohort'))}/cohort")
 
 
 def publish_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Run the history job and return the history it published."""
-    from funnelspark.plans.funnel import funnel
-
     run = funnel(spark, root)
     out_root = out_root or _output(run, "history")
     history_job(run, out_root)
@@ -356,8 +410,6 @@ def publish_history(spark: SparkSession, root: str, out_root: str | None = None)
 
 def publish_anomalies(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the anomaly listing and return its rows."""
-    from funnelspark.plans.funnel import funnel
-
     run = funnel(spark, root)
     written = anomaly_listing_job(run, out_dir or _output(run, "anomalies"))
     return spark.read.parquet(f"{written}/by_reason").select(quality.anomalies(run).columns)
@@ -365,12 +417,10 @@ def publish_anomalies(spark: SparkSession, root: str, out_dir: str | None = None
 
 def run_manifest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Run the cohort job and then the history job, and read back the latest record per job."""
-    from funnelspark.plans.funnel import funnel
-
     run = funnel(spark, root)
     out_root = out_root or f"{run.run_dir}/jobs-{uuid.uuid4().hex[:8]}"
     cohort_job(run, out_root)
-    history_job(run, out_root)
+    history_job(recorded_run(run, out_root), out_root)
     return latest_manifest(spark, out_root).select("job", "period_from", "period_to", "rows", "leads", "run_at")
 
 
@@ -381,7 +431,7 @@ def anomaly_listing_job(run: Funnel, out_dir: str) -> str:
     when the new one is complete (a pointer file names the live folder).
     """
     spark = run.spark
-    loc = f"{out_dir}/listing-{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    loc = _new_folder(f"{out_dir}/listings")
     rows = quality.anomalies(run)
     rows.write.partitionBy("reason").parquet(f"{loc}/by_reason")
     written = spark.read.parquet(f"{loc}/by_reason")

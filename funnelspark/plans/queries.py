@@ -18,6 +18,7 @@ from funnelspark.config import DEFAULT, FunnelConfig
 from funnelspark.functions import date_lit, end_of_day, fold, fold_py
 from funnelspark.operators import attribution as A
 from funnelspark.operators import analytics, categories, crm, history, intake, quality, reports, state
+from funnelspark.operators.compare import change_name, changed_rows
 from funnelspark.plans.funnel import funnel
 
 
@@ -43,6 +44,12 @@ def intake_file_reject(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAU
     return intake.rejected_files(funnel(spark, root, cfg).t.intake_files, cfg.sources)
 
 
+def intake_schema_audit(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """Configured columns of every workbook: where they stand, if at all, and what kinds of cells they hold."""
+    t = funnel(spark, root, cfg).t
+    return intake.column_audit(t.intake_files, t.intake_cells, cfg).drop("path")
+
+
 def intake_filter_audit(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """Rows left after each intake filter, per source."""
     f = funnel(spark, root, cfg)
@@ -154,7 +161,7 @@ def stage_first_entry_pivot(spark: SparkSession, root: str, cfg: FunnelConfig =
 def late_ruling_discard(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """Cohort leads ruled after the period end."""
     f = funnel(spark, root, cfg)
-    return history.late_rulings(f.cohort, f.cards, cfg.period_to)
+    return history.late_rulings(f.cohort, f.cards, cfg.last_day)
 
 
 def cards_not_found(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
@@ -166,12 +173,12 @@ def cards_not_found(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT)
 def coverage_gap(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """Cohort leads missing from the history and not discarded for a late ruling."""
     f = funnel(spark, root, cfg)
-    return quality.coverage_gap(f.cohort, f.history, history.late_rulings(f.cohort, f.cards, cfg.period_to))
+    return quality.coverage_gap(f.cohort, f.history, history.late_rulings(f.cohort, f.cards, cfg.last_day))
 
 
 def event_cutoff(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """History as of the cutoff."""
-    cut = history.cut_history(funnel(spark, root, cfg).history, cfg.cutoff)
+    cut = history.cut_history(history.in_time_order(funnel(spark, root, cfg).history), cfg.cutoff)
     return cut.select("lead_id", "seq", "event_ts", "new_stage", "tags")
 
 
@@ -286,7 +293,7 @@ def unclassified_stages(spark: SparkSession, root: str, cfg: FunnelConfig = DEFA
 def lead_timeline(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """Per report lead and movement: step, labels, change time, days in both stages, category."""
     f = funnel(spark, root, cfg)
-    return analytics.timeline(f.history, f.state_live, cfg.as_of)
+    return analytics.timeline(history.in_time_order(f.history), f.state_live, cfg.as_of)
 
 
 def advisor_lead_selection(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
@@ -353,6 +360,35 @@ def advisor_idle_leads(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAU
     return reports.idle_leads(f.advisor_cutoff(), f.state_cutoff(), min_days)
 
 
+def general_report_totals(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """The closing line of the general report at the cutoff, with the sales of that day."""
+    return reports.report_totals(funnel(spark, root, cfg).advisor_cutoff(), cfg.cutoff.date())
+
+
+def report_changes(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """Leads that entered or left an advisor's report, or changed category, between the cutoff and now."""
+    f = funnel(spark, root, cfg)
+    found = changed_rows(f.advisor_cutoff(), f.advisor_live, ["advisor_name", "lead_id"], ["category"], ("current_stage",))
+    return found.select(
+        "advisor_name", "lead_id", change_name("entered", "left", "moved").alias("change"),
+        F.col("old.category").alias("category_before"), F.col("new.category").alias("category_now"),
+        F.col("old.current_stage").alias("stage_before"), F.col("new.current_stage").alias("stage_now"))
+
+
+def late_event_restatement(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT,
+                           next_export: str = "events/export_006") -> DataFrame:
+    """Rows of the report at the cutoff that events exported from ``next_export`` on have changed since.
+
+    The published report is built anew from the event exports that had landed by then.
+    """
+    f = funnel(spark, root, cfg)
+    watched = ["category", "idle_days", "first_won_ts"]
+    found = changed_rows(f.as_exported_before(next_export).advisor_cutoff(), f.advisor_cutoff(), ["advisor_name", "lead_id"], watched)
+    return found.select(
+        "advisor_name", "lead_id", change_name("added", "removed", "changed").alias("change"),
+        *(F.col(f"{version}.{c}").alias(f"{name}_{c}") for c in watched for version, name in (("old", "published"), ("new", "restated"))))
+
+
 def daily_sales_series(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """First wins and their amount per day and advisor."""
     return reports.daily_sales(funnel(spark, root, cfg).advisor_live)

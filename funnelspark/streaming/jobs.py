@@ -1,178 +1,178 @@
-"""Structured Streaming and merge jobs over exports that land as files.
-
-* :func:`dedup_event_stream` keeps one row per funnel event id across micro-batches
-  (state-store de-duplication) and lands it with the exactly-once file sink.
-* :func:`stage_count_stream` keeps each lead's latest status in a versioned table
-  updated per micro-batch (``foreachBatch`` merge) and counts leads per stage.
-* :func:`cohort_stream` keeps the cohort current as workbooks land.
-* :func:`merge_cards` upserts a card export batch into the lead table.
-
-Every job resumes from its checkpoint folder; merges are idempotent, so a
-micro-batch replayed after a failure writes the same version again.
-On a cluster use the RocksDB state store provider for the de-duplication state.
+"""Streams of exports and workbooks that land as files, and card upserts.
+
+Every stream reads what has landed, enters each micro-batch in a table of
+:mod:`funnelspark.streaming.tables` and resumes from its checkpoint folder.  A micro-batch that is
+replayed after a failure writes the same folder again.  Nothing is kept in executor memory between
+batches, so records may arrive in any order and arbitrarily late.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from funnelspark import config as C
 from funnelspark.config import DEFAULT, FunnelConfig
-from funnelspark.functions import lead_id_from_text, wall_time
+from funnelspark.functions import lead_id_from_text
 from funnelspark.operators import crm, intake
+from funnelspark.plans.funnel import funnel
+from funnelspark.streaming.tables import GroupedTable, KeyedTable
 
 EVENT_COLUMNS = ["event_id", "lead_id", "type", "event_ts", "after_status_id", "after_pipeline_id", "tag_name"]
+EXPORT_ORDER = ["export_file", "record_pos"]
+COMPACT_EVERY = 32  # batches
 
 
-def _flatten_events(ev: DataFrame, offset_hours: int) -> DataFrame:
-    first_a = F.get(F.col("value_after"), 0)
-    return ev.select(
-        "event_id", F.col("entity_id").alias("lead_id"), "type", "created_at",
-        wall_time(F.col("created_at"), offset_hours).alias("event_ts"),
-        first_a["lead_status"]["id"].alias("after_status_id"),
-        first_a["lead_status"]["pipeline_id"].alias("after_pipeline_id"),
-        first_a["tag"]["name"].alias("tag_name"))
-
-
-def dedup_event_stream(spark: SparkSession, source: str, schema, leads: DataFrame, sink: str, checkpoint: str,
-                       offset_hours: int = -6, files_per_batch: int | None = None) -> None:
-    """Land one row per funnel event id of a known lead; runs until the landed files are consumed."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source).where(F.col("type").isin(list(C.FUNNEL_EVENT_TYPES)))
-    one = stream.dropDuplicates(["event_id"])
-    known = crm.known_lead_ids(leads)
-    out = _flatten_events(one, offset_hours).join(known, "lead_id", "left_semi").select(*EVENT_COLUMNS)
-    q = (out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def _latest_version(spark: SparkSession, table: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    versions = [s.getPath().getName() for s in fs.listStatus(p)
-                if s.isDirectory() and s.getPath().getName().startswith("v=")
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    if not versions:
-        return None
-    return f"{table}/{max(versions, key=lambda n: int(n[2:]))}"
-
-
-def read_versioned(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The newest complete version of a table written by a ``foreachBatch`` merge."""
-    latest = _latest_version(spark, table)
-    return spark.read.parquet(latest) if latest else spark.createDataFrame([], schema)
-
-
-LATEST_STATUS_SCHEMA = "lead_id bigint, created_at bigint, event_id string, status_id bigint, pipeline_id bigint"
-
-
-def stage_count_stream(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
-                       files_per_batch: int | None = None) -> None:
-    """Maintain each lead's latest status (greatest created_at, event_id) from status-change events."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        moves = batch.where(F.col("type") == "lead_status_changed").select(
-            F.col("entity_id").alias("lead_id"), "created_at", "event_id",
-            F.get(F.col("value_after"), 0)["lead_status"]["id"].alias("status_id"),
-            F.get(F.col("value_after"), 0)["lead_status"]["pipeline_id"].alias("pipeline_id"))
-        current = read_versioned(spark, table, LATEST_STATUS_SCHEMA)
-        both = current.unionByName(moves)
-        latest = both.groupBy("lead_id").agg(F.max_by(F.struct("created_at", "event_id", "status_id", "pipeline_id"),
-                                                       F.struct("created_at", "event_id")).alias("r"))
-        latest.select("lead_id", "r.*").write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    q = (reader.parquet(source).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+def run_stream(stream: DataFrame, enter: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Enter everything that has landed, batch by batch, and stop."""
+    query = (stream.writeStream.foreachBatch(enter).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def stage_counts(latest: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Leads per (pipeline, status) of their latest status, with the stage name."""
-    counts = latest.groupBy("pipeline_id", "status_id").agg(F.count(F.lit(1)).alias("leads"))
-    named = crm.name_stages(counts, catalog, "status_id", "pipeline_id", "s_")
-    return named.select("pipeline_id", "status_id", F.col("s_stage").alias("stage_name"), "leads")
+def _landing(spark: SparkSession, source: str, schema: StructType, files_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-COHORT_SCHEMA = "lead_id bigint, cohort_ts timestamp_ntz, origin string, source_order int, path string, row_no int"
+def _enter(table: KeyedTable, batch: int, rows: DataFrame) -> None:
+    table.add(batch, rows)
+    if batch % COMPACT_EVERY == COMPACT_EVERY - 1:
+        table.compact()
 
 
-def merge_cohort(current: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Keep per lead the earliest cohort date (nulls last), then source order, path and row."""
-    both = current.unionByName(candidates)
-    best = both.groupBy("lead_id").agg(F.min(F.struct(
-        F.col("cohort_ts").isNull().alias("k0"), "cohort_ts", "source_order", "path", "row_no", "origin")).alias("b"))
-    return best.select("lead_id", "b.cohort_ts", "b.origin", "b.source_order", "b.path", "b.row_no")
+# ------------------------------------------------------------------ events
 
+def event_table(spark: SparkSession, path: str, events_schema: StructType, offset_hours: int = -6) -> KeyedTable:
+    """Funnel events by id, each as last exported, near their lead."""
+    flat = crm.dedup_events(spark.createDataFrame([], events_schema), offset_hours=offset_hours).schema
+    return KeyedTable(spark, path, flat, ["event_id"], EXPORT_ORDER, near="lead_id")
 
-def cohort_stream(spark: SparkSession, cells_source: str, cells_schema, files_table: str, table: str,
-                  rejects: str, checkpoint: str, cfg: FunnelConfig = DEFAULT,
-                  files_per_batch: int | None = None) -> None:
-    """Keep the cohort current as workbook cells land; each landed file is read whole in one batch."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        files = spark.read.parquet(files_table)
-        ids = batch.select("file_id").distinct()
-        batch_files = files.join(ids, "file_id", "left_semi")
-        intake.rejected_files(files, cfg.sources).write.mode("overwrite").parquet(f"{rejects}/v={batch_id}")
-        rows = intake.intake_rows(batch_files, batch, cfg)
-        kept = intake.kept_rows(rows).withColumn("lead_id", lead_id_from_text(F.col("lead_text"))) \
-            .where(F.col("lead_id").isNotNull())
-        cand = kept.select("lead_id", "cohort_ts", F.col("source").alias("origin"), "source_order", "path", "row_no")
-        merged = merge_cohort(read_versioned(spark, table, COHORT_SCHEMA), cand)
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+def dedup_event_stream(spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
+                       offset_hours: int = -6, files_per_batch: int = 8) -> None:
+    """Land the funnel events of ``source``, whether or not their lead's card has arrived yet."""
+    events = event_table(spark, table, schema, offset_hours)
+    run_stream(_landing(spark, source, schema, files_per_batch),
+               lambda batch, n: _enter(events, n, crm.dedup_events(batch, offset_hours=offset_hours)), checkpoint)
 
-    reader = spark.readStream.schema(cells_schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    q = (reader.parquet(cells_source).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
 
+def landed_events(spark: SparkSession, table: str, schema: StructType, leads: DataFrame) -> DataFrame:
+    """One row for each landed event of a lead with a card."""
+    return event_table(spark, table, schema).read().join(crm.known_lead_ids(leads), "lead_id", "left_semi").select(*EVENT_COLUMNS)
 
-CARD_COLUMNS = ["lead_id", "name", "created_at", "updated_at", "responsible_user_id", "pipeline_id", "status_id",
-                "custom_fields_values", "tags", "export_file", "record_pos"]
 
+# ------------------------------------------------------------------ stage counts
 
-def export_folder(col: str = "export_file"):
-    """The export batch of a record: the first two folders of its export file path."""
-    return F.regexp_extract(F.col(col), r"^([^/]+/[^/]+)", 1)
+LATEST_STATUS = "lead_id bigint, created_at bigint, event_id string, status_id bigint, pipeline_id bigint"
 
 
-def merge_cards(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a card batch by lead id; the greatest (export_file, record_pos) wins, so replays change nothing."""
-    both = table.unionByName(batch.select(*table.columns))
-    return crm.latest_cards(both).select(*table.columns)
+def status_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Each lead's latest status, by time and event id."""
+    return KeyedTable(spark, path, LATEST_STATUS, ["lead_id"], ["created_at", "event_id"])
 
 
-def card_upsert_merge(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
-    """Merge the card export batch by batch (export folders in order), replaying the last batch once.
+def stage_count_stream(spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
+                       files_per_batch: int = 8) -> None:
+    """Keep each lead's latest status from the status changes of ``source``."""
+    after = F.get("value_after", F.lit(0))["lead_status"]
+    moves = _landing(spark, source, schema, files_per_batch).where(F.col("type") == "lead_status_changed").select(
+        F.col("entity_id").alias("lead_id"), "created_at", "event_id",
+        after["id"].alias("status_id"), after["pipeline_id"].alias("pipeline_id"))
+    latest = status_table(spark, table)
+    run_stream(moves, lambda batch, n: _enter(latest, n, batch), checkpoint)
 
-    Each merged version is written to the run folder and read back, so the
-    lineage stays one merge deep however many batches there are.
+
+def stage_counts(latest: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Leads per (pipeline, status) of their latest status, with the stage name."""
+    counts = latest.groupBy("pipeline_id", "status_id").agg(F.count(F.lit(1)).alias("leads"))
+    named = crm.name_stages(counts, catalog, "status_id", "pipeline_id", "s_")
+    return named.select("pipeline_id", "status_id", F.col("s_stage").alias("stage_name"), "leads")
+
+
+# ------------------------------------------------------------------ cohort
+
+CANDIDATES = "file_id bigint, lead_id bigint, cohort_ts timestamp_ntz, origin string, source_order int, path string, row_no int"
+REJECTS = "file_id bigint, source string, path string, reason string"
+
+
+class CohortTable:
+    """The cohort under ``path``, kept current while workbook files and rows arrive in any order.
+
+    Rows and file records are kept as they come.  A batch reads the workbooks that it touches anew, so rows
+    count as soon as their header and file record are there, and replaces what these gave the cohort before.
     """
-    from funnelspark.plans.funnel import funnel
 
+    def __init__(self, spark: SparkSession, path: str, files_schema: StructType, cells_schema: StructType,
+                 cfg: FunnelConfig = DEFAULT):
+        self.cfg = cfg
+        self.files = KeyedTable(spark, f"{path}/files", files_schema, ["file_id"], ["landed_at"])
+        self.cells = KeyedTable(spark, f"{path}/cells", cells_schema, ["file_id", "sheet", "row_no"], ["row_no"])
+        self.candidates = GroupedTable(spark, f"{path}/candidates", CANDIDATES, "file_id")
+        self.rejects = GroupedTable(spark, f"{path}/rejects", REJECTS, "file_id")
+
+    def enter(self, batch: DataFrame, number: int) -> None:
+        """Take in a batch with ``file`` or ``cell`` records."""
+        batch = batch.persist()
+        _enter(self.files, number, batch.where("file IS NOT NULL").select("file.*"))
+        _enter(self.cells, number, batch.where("cell IS NOT NULL").select("cell.*"))
+        touched = batch.select(F.coalesce("file.file_id", "cell.file_id").alias("file_id")).distinct().checkpoint()
+        batch.unpersist()
+        files = self.files.read(touched).join(touched, "file_id", "left_semi")
+        rows = intake.intake_rows(files, self.cells.read(touched), self.cfg)
+        kept = intake.kept_rows(rows).withColumn("lead_id", lead_id_from_text(F.col("lead_text"))).where("lead_id IS NOT NULL")
+        self.rejects.replace(number, touched, intake.rejected_files(files, self.cfg.sources))
+        self.candidates.replace(number, touched, kept.withColumn("origin", F.col("source")))
+
+    def read(self) -> DataFrame:
+        """One row for each lead: earliest cohort date, then source, path and row."""
+        best = self.candidates.read().groupBy("lead_id").agg(F.min(F.struct(
+            F.col("cohort_ts").isNull().alias("undated"), "cohort_ts", "source_order", "path", "row_no", "origin")).alias("b"))
+        return best.select("lead_id", "b.cohort_ts", "b.origin")
+
+
+def cohort_stream(spark: SparkSession, files_source: str, cells_source: str, table: CohortTable, checkpoint: str,
+                  files_per_batch: int = 8) -> None:
+    """Keep ``table`` current from landed file records and landed sheet rows, read as one stream."""
+    files, cells = table.files.schema, table.cells.schema
+    file, cell = F.struct(*files.names), F.struct(*cells.names)
+    landed = _landing(spark, files_source, files, files_per_batch).select(file.alias("file"), F.lit(None).cast(cells).alias("cell"))
+    rows = _landing(spark, cells_source, cells, files_per_batch).select(F.lit(None).cast(files).alias("file"), cell.alias("cell"))
+    run_stream(landed.union(rows), table.enter, checkpoint)
+
+
+# ------------------------------------------------------------------ cards
+
+def card_table(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
+    """The latest exported card of each lead, with all of its columns."""
+    return KeyedTable(spark, path, schema, ["lead_id"], EXPORT_ORDER)
+
+
+def export_folders(*tables: DataFrame) -> list[str]:
+    """The export batches that records of ``tables`` name: the first two folders of their export files.
+
+    They are few, one for each export run, so their names can drive a loop.
+    """
+    found = None
+    for table in tables:
+        names = table.select(F.regexp_extract("export_file", r"^([^/]+/[^/]+)", 1).alias("b")).distinct()
+        found = names if found is None else found.union(names)
+    return [r.b for r in found.orderBy("b").collect()]
+
+
+def of_export(folder: str):
+    """Whether a record belongs to an export batch, in a form that the scan can filter by."""
+    return F.col("export_file").startswith(f"{folder}/")
+
+
+def card_upsert_merge(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """Merge the card export batch by batch (export folders in order), the last one twice."""
     run = funnel(spark, root, cfg)
-    leads = run.t.crm_leads.select(*CARD_COLUMNS).withColumn("_batch", export_folder())
-    # export folders are few (one per export run); their names drive the batch loop
-    batches = [r["_batch"] for r in leads.select("_batch").distinct().orderBy("_batch").collect()]
-    table = spark.createDataFrame([], leads.drop("_batch").schema)
-    base = f"{run.run_dir}/card_table-{uuid.uuid4().hex}"
-    for i, b in enumerate(batches + batches[-1:]):
-        merged = merge_cards(table, leads.where(F.col("_batch") == b).drop("_batch"))
-        merged.write.parquet(f"{base}/v={i}")
-        table = spark.read.parquet(f"{base}/v={i}")
-    return table.select("lead_id", "updated_at", "pipeline_id", "status_id", "responsible_user_id",
-                        "export_file", "record_pos")
+    leads = run.t.crm_leads
+    table = card_table(spark, f"{run.run_dir}/cards-{uuid.uuid4().hex}", leads.schema)
+    folders = export_folders(leads)
+    for number, folder in enumerate(folders + folders[-1:]):
+        table.add(number, leads.where(of_export(folder)))
+    return table.read().select("lead_id", "updated_at", "pipeline_id", "status_id", "responsible_user_id", "export_file", "record_pos")

@@ -1,11 +1,10 @@
 """Incremental history refresh as export batches land.
 
-Each batch (one export folder of events or cards) touches the cohort leads that its records name.
-Only those leads' history is rebuilt, from every export applied so far, and appended; the other leads
-keep their rows.  A small list of touched leads is written after the rows and makes them count: a
-lead's history is what the latest batch that lists it wrote.  So a batch appears at once or not at
-all, a stopped refresh goes on with the first batch without a list, and after all batches, in any
-order, the table equals a full build.
+Each batch (one export folder of events or cards) touches the cohort leads that its records name.  Its
+records enter tables that hold the newest copy of every card and event near its lead, so only the
+touched leads' records are read back and only their history is written anew; the other leads keep their
+rows.  A batch appears at once or not at all, a stopped refresh goes on with the first batch that it has not
+finished, and after all batches, in any order, the table equals a full build.
 """
 
 from __future__ import annotations
@@ -13,70 +12,66 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelspark.config import DEFAULT, FunnelConfig
 from funnelspark.operators import crm, history
-from funnelspark.plans.jobs import path_exists
-from funnelspark.streaming.jobs import export_folder
+from funnelspark.plans.funnel import funnel
+from funnelspark.streaming.jobs import card_table, event_table, export_folders, of_export
+from funnelspark.streaming.tables import GroupedTable
 
-REFRESH_COLUMNS = ["lead_id", "seq", "event_ts", "pipeline", "previous_stage", "new_stage", "days_in_previous"]
+ROWS = ("lead_id bigint, seq int, event_ts timestamp_ntz, pipeline string, previous_stage string, "
+        "new_stage string, days_in_previous double")
 
 
 class HistoryTable:
-    """Stage history under ``path``, refreshed export batch by export batch."""
+    """Stage history of the ``cohort`` leads under ``path``, refreshed export batch by export batch."""
 
-    def __init__(self, spark: SparkSession, path: str, cfg: FunnelConfig = DEFAULT):
-        self.spark, self.path, self.cfg = spark, path, cfg
+    def __init__(self, spark: SparkSession, path: str, cohort: DataFrame, pipelines: DataFrame, users: DataFrame,
+                 cards_schema: StructType, events_schema: StructType, cfg: FunnelConfig = DEFAULT):
+        self.cohort, self.pipelines, self.users, self.cfg = cohort, pipelines, users, cfg
+        self.cards = card_table(spark, f"{path}/cards", cards_schema)
+        self.events = event_table(spark, f"{path}/events", events_schema, cfg.utc_offset_hours)
+        self.history = GroupedTable(spark, f"{path}/history", ROWS, "lead_id")
 
-    def applied(self, batch: str) -> bool:
-        return path_exists(self.spark, f"{self.path}/touched/{self._part(batch)}/_SUCCESS")
+    def apply(self, batch: int, cards: DataFrame | None, events: DataFrame | None) -> None:
+        """Enter the new ``cards`` and ``events`` of a batch and rebuild the cohort leads that they name.
 
-    @staticmethod
-    def _part(batch: str) -> str:
-        return "batch=" + batch.replace("/", "-")
-
-    def apply(self, step: int, batch: str, cohort: DataFrame, cards: DataFrame, events: DataFrame,
-              pipelines: DataFrame, users: DataFrame) -> None:
-        """Rebuild the cohort leads that ``batch`` names.
-
-        ``cards`` and ``events`` hold all records applied so far and those of the batch, with their
-        ``_batch``; ``step`` grows from batch to batch.  A batch that was applied before is skipped.
+        A batch that was finished before is skipped.
         """
-        if self.applied(batch):
+        if self.history.has(batch):
             return
-        named = (cards.where(F.col("_batch") == batch).select("lead_id")
-                 .union(events.where(F.col("_batch") == batch).select("entity_id")))
-        touched = cohort.select("lead_id").join(named, "lead_id", "left_semi").checkpoint()
-        own_cards = cards.join(touched, "lead_id", "left_semi").drop("_batch")
-        own_events = events.join(touched.withColumnRenamed("lead_id", "entity_id"), "entity_id", "left_semi").drop("_batch")
-        decoded = crm.decode_cards(crm.latest_cards(own_cards), users, self.cfg.utc_offset_hours)
+        named = []
+        if cards is not None:
+            self.cards.add(batch, cards)
+            named.append(cards.select("lead_id"))
+        if events is not None:
+            events = crm.dedup_events(events, offset_hours=self.cfg.utc_offset_hours)
+            self.events.add(batch, events)
+            named.append(events.select("lead_id"))
+        leads = named[0] if len(named) == 1 else named[0].union(named[1])
+        touched = self.cohort.select("lead_id").join(leads, "lead_id", "left_semi").checkpoint()
+        own_cards = self.cards.read(touched).join(touched, "lead_id", "left_semi")
+        decoded = crm.decode_cards(own_cards, self.users, self.cfg.utc_offset_hours)
         rows = history.build_history(
-            history.history_leads(cohort, decoded, self.cfg.period_to),
-            crm.funnel_events(own_events, own_cards, self.cfg.utc_offset_hours),
-            crm.stage_catalog(pipelines), pipelines, self.cfg)
-        rows.select(*REFRESH_COLUMNS, F.lit(step).alias("step")).write.mode("overwrite").parquet(
-            f"{self.path}/rows/{self._part(batch)}")
-        touched.withColumn("step", F.lit(step)).write.mode("overwrite").parquet(
-            f"{self.path}/touched/{self._part(batch)}")
+            history.history_leads(self.cohort, decoded, self.cfg.last_day),
+            self.events.read(touched).join(own_cards.select("lead_id"), "lead_id", "left_semi"),
+            crm.stage_catalog(self.pipelines), self.pipelines, self.cfg)
+        self.history.replace(batch, touched, rows)
 
     def read(self) -> DataFrame:
         """The current history of all leads."""
-        latest = (self.spark.read.parquet(f"{self.path}/touched").groupBy("lead_id").agg(F.max("step").alias("step")))
-        return self.spark.read.parquet(f"{self.path}/rows").join(latest, ["lead_id", "step"]).select(*REFRESH_COLUMNS)
+        return self.history.read()
 
 
 def history_incremental_refresh(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """Apply the card and event exports batch by batch (export folders) and return the refreshed history."""
-    from funnelspark.plans.funnel import funnel
-
     run = funnel(spark, root, cfg)
-    cards = run.t.crm_leads.withColumn("_batch", export_folder())
-    events = run.t.crm_events.withColumn("_batch", export_folder())
-    # export folders are few, one for each export run; their names drive the loop
-    batches = [r["_batch"] for r in cards.select("_batch").union(events.select("_batch")).distinct().orderBy("_batch").collect()]
-    table = HistoryTable(spark, f"{run.run_dir}/history_refresh-{uuid.uuid4().hex}", cfg)
-    for step, batch in enumerate(batches):
-        so_far = F.col("_batch") <= batch
-        table.apply(step, batch, run.cohort, cards.where(so_far), events.where(so_far), run.t.crm_pipelines, run.t.crm_users)
+    cards, events = run.t.crm_leads, run.t.crm_events
+    table = HistoryTable(spark, f"{run.run_dir}/history-refresh-{uuid.uuid4().hex}", run.cohort, run.t.crm_pipelines,
+                         run.t.crm_users, cards.schema, events.schema, cfg)
+    folders = [(cards, f) for f in export_folders(cards)] + [(events, f) for f in export_folders(events)]
+    for number, (source, folder) in enumerate(folders):
+        new = source.where(of_export(folder))
+        table.apply(number, new if source is cards else None, new if source is events else None)
     return table.read()

@@ -10,7 +10,8 @@ from funnelspark.functions.parse import number_text
 from funnelspark.operators import intake
 from funnelspark.plans import queries as q
 from funnelspark.plans.funnel import Funnel, funnel
-from funnelspark.plans.jobs import path_exists, read_package_states, write_report_package
+from funnelspark.plans.jobs import read_package_states, write_report_package
+from funnelspark.sources.files import path_exists
 from funnelspark.streaming.refresh import history_incremental_refresh
 
 
