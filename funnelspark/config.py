@@ -102,6 +102,12 @@ FIELD_RULING_DATE = "FECHA DICTAMEN"
 FIELD_AMOUNT = "MONTO OTORGADO"
 FIELD_LOSS_REASON = "MOTIVO LEAD PERDIDO"
 
+# Card fields that are decoded by their type, as they are listed.
+CARD_FIELDS = (
+    FIELD_BUSINESS_STATUS, FIELD_RULING_DATE, FIELD_AMOUNT, FIELD_LOSS_REASON,
+    "TELÉFONO", "ACEPTA AVISO", "NOTAS", "FECHA CITA",
+)
+
 FUNNEL_EVENT_TYPES = ("lead_added", "lead_status_changed", "entity_tag_added")
 
 

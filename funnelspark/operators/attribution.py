@@ -107,6 +107,33 @@ def as_of_attribution(td: DataFrame, decoded: DataFrame, cutoff: _dt.datetime) -
     return allowed_at(advisor_lists(td, decoded), ntz(cutoff), ["lead_id"])
 
 
+def win_credit(state: DataFrame, rows: DataFrame, fevents: DataFrame, tag_map: DataFrame, roster: DataFrame) -> DataFrame:
+    """Won leads that are credited to other advisors than those last tagged when they were won.
+
+    ``state`` and ``rows`` are the live lead states and advisors' rows.  Tags that the card has lost since
+    still count here, and those added after the win never do.
+    """
+    wins = state.where("first_won_ts IS NOT NULL").select("lead_id", "first_won_ts", "amount")
+    place = F.broadcast(roster.select("advisor_name", F.col("position").cast("int").alias("pos")))
+
+    def in_order(named: Column) -> Column:
+        return F.transform(F.array_sort(F.array_distinct(named)), lambda x: x["advisor_name"])
+
+    credited = rows.select("lead_id", "advisor_name").join(place, "advisor_name").groupBy("lead_id").agg(
+        F.collect_set(F.struct("pos", "advisor_name")).alias("credited"))
+    named = F.broadcast(tag_map.groupBy("tag").agg(F.collect_set(F.struct(F.col("advisor_position").alias("pos"), "advisor_name")).alias("named")))
+    tagged = fevents.where("type = 'entity_tag_added'").select("lead_id", F.col("tag_name").alias("tag"), "event_ts").join(
+        wins.select("lead_id", "first_won_ts"), "lead_id").where("event_ts <= first_won_ts").join(named, "tag")
+    # the advisors of one second first, so that a lead's many tags never meet in one list
+    held = tagged.groupBy("lead_id", "event_ts").agg(F.array_distinct(F.flatten(F.collect_set("named"))).alias("held")) \
+        .groupBy("lead_id").agg(F.max_by("held", "event_ts").alias("held"))
+    nobody = F.array().cast("array<string>")
+    return (wins.join(held, "lead_id", "left").join(credited, "lead_id", "left")
+            .select("lead_id", "first_won_ts", "amount", F.coalesce(in_order(F.col("held")), nobody).alias("held_by"),
+                    F.coalesce(in_order(F.col("credited")), nobody).alias("credited"))
+            .where("held_by <> credited"))
+
+
 def mailbox_match(td: DataFrame, decoded: DataFrame) -> DataFrame:
     lists = advisor_lists(td, decoded).where(F.size("a") >= 2)
     fm = fold(F.col("mailbox"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from funnelspark import config as C
 from funnelspark.functions import fold, fold_py, money, ruling_date, wall_time
+from funnelspark.functions.time import NTZ_EPOCH
 
 # ---------------------------------------------------------------- cards
 
@@ -89,6 +90,46 @@ def card_parse_issues(decoded: DataFrame) -> DataFrame:
     return ruling.unionByName(amount)
 
 
+def typed_fields(cards: DataFrame, fields: tuple[str, ...] = C.CARD_FIELDS, offset_hours: int = -6) -> DataFrame:
+    """Each configured field of each card as a date, time, number or text, whichever its type and value allow.
+
+    One row for each field with a value, and one of the four value columns filled.  Several values are
+    joined as text.  What can't be read by its type stays text as stored.  Money is read from any type.
+    """
+    entries = F.transform(F.coalesce("custom_fields_values", F.array()), lambda cf: F.struct(
+        fold(cf["field_name"]).alias("folded"), cf["field_type"].alias("field_type"),
+        F.filter(F.transform(F.coalesce(cf["values"], F.array()), lambda v: v["value"]),
+                 lambda v: v.isNotNull() & (F.trim(v) != "")).alias("texts")))
+
+    def last(name: str) -> Column:
+        own = F.filter("entries", lambda e: e["folded"] == fold_py(name))
+        return F.struct(F.lit(name).alias("field"), F.try_element_at(own, F.lit(-1)).alias("e"))
+
+    found = (cards.select("lead_id", entries.alias("entries")).select("lead_id", F.inline(F.array(*map(last, fields))))
+             .select("lead_id", "field", "e.field_type", "e.texts").where(F.size("texts") > 0))
+
+    kind = F.col("field_type")
+    is_time, is_day = kind == "date_time", kind.isin("date", "birthday")
+
+    def read(text: Column) -> Column:
+        t = F.trim(text)
+        seconds = F.when((is_time | is_day) & t.rlike(r"^-?\d{1,11}(\.0+)?$"), t.try_cast("double").cast("long"))
+        at = F.timestamp_add("SECOND", seconds + offset_hours * 3600, F.expr(NTZ_EPOCH))
+        number = F.when(F.col("field") == C.FIELD_AMOUNT, money(text).cast("double")).when(
+            (kind == "numeric") & t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), t.try_cast("double"))
+        word = F.when(kind == "checkbox", F.when(F.lower(t) == "true", "Si").when(F.lower(t) == "false", "No"))
+        written = F.coalesce(F.date_format(at, "yyyy-MM-dd HH:mm:ss"), word, text)
+        return F.struct(
+            F.when(is_day, F.to_date(at)).alias("date_value"), F.when(is_time, at).alias("ts_value"), number.alias("number_value"),
+            F.when(is_day & at.isNotNull(), F.substring(written, 1, 10)).otherwise(written).alias("text_value"))
+
+    one, v = F.size("texts") == 1, F.col("values")[0]
+    typed = F.coalesce(v["date_value"].isNotNull() | v["ts_value"].isNotNull() | v["number_value"].isNotNull(), F.lit(False))
+    return found.withColumn("values", F.transform("texts", read)).select(
+        "lead_id", "field", "field_type", *(F.when(one, v[c]).alias(c) for c in ("date_value", "ts_value", "number_value")),
+        F.when(~one | ~typed, F.array_join(F.transform("values", lambda x: x["text_value"]), " | ")).alias("text_value"))
+
+
 # ---------------------------------------------------------------- events
 
 

@@ -163,24 +163,50 @@ def stage_label(stage: Column, pipeline: Column, unknown: str | None = None) ->
     return label
 
 
+def entry_label(pipeline: Column, stage: Column) -> Column:
+    return F.concat(F.coalesce(pipeline, F.lit("None")), F.lit(" - "), stage)
+
+
+def pipelines_of(history: DataFrame) -> DataFrame:
+    """Each lead's current pipeline and the list of its pipeline changes."""
+    change = (F.col("prev_pipeline").isNotNull() & (F.trim(F.col("prev_pipeline")) != "")
+              & ~F.col("prev_pipeline").eqNullSafe(F.col("pipeline")))
+    parts = history.where(change).select(
+        "lead_id", BUCKET, "seq",
+        F.concat(F.col("prev_pipeline"), F.lit(" → "), F.coalesce(F.col("pipeline"), F.lit("None")),
+                 F.lit(" ("), minute_label(F.col("event_ts")), F.lit(")")).alias("part"))
+    changes = ordered_concat(parts, "lead_id", "; ").withColumnRenamed("text", "pipeline_changes")
+    current = history.groupBy("lead_id").agg(F.max_by("pipeline", "seq").alias("current_pipeline"))
+    return current.join(changes, "lead_id", "left")
+
+
+def stage_table(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row for each lead with a column for each pipeline and stage: when the lead was there first.
+
+    Columns follow the catalog; stages that it doesn't list come last.  Names that differ in case only
+    share a column, as Spark does not tell them apart.
+    """
+    label = entry_label(F.col("pipeline"), F.col("new_stage"))
+    listed = catalog.where("stage_name IS NOT NULL").select(
+        entry_label(F.col("pipeline_name"), F.col("stage_name")).alias("label"), F.struct("pipeline_pos", "status_pos").alias("place"))
+    seen = history.where("new_stage IS NOT NULL").select(label.alias("label")).distinct().select("label", F.lit(None).alias("place"))
+    # as many names as there are stages
+    names = (listed.unionByName(seen).groupBy(F.lower("label").alias("key")).agg(F.min("place").alias("place"), F.min_by("label", F.struct(
+        F.col("place").isNull(), "place", "label")).alias("label")).orderBy(F.asc_nulls_last("place"), "key").collect())
+    wide = history.withColumn("key", F.lower(label)).groupBy("lead_id").pivot("key", [n.key for n in names]).agg(F.min("event_ts"))
+    wide = wide.toDF("lead_id", *(n.label for n in names))
+    return pipelines_of(history).join(wide, "lead_id")
+
+
 def first_entry_pivot(history: DataFrame) -> DataFrame:
     """Long form of the first-entry pivot with the lead's current pipeline and pipeline changes."""
     h = history
-    label = F.concat(F.coalesce(F.col("pipeline"), F.lit("None")), F.lit(" - "), F.col("new_stage"))
+    label = entry_label(F.col("pipeline"), F.col("new_stage"))
     entries = h.where(F.col("new_stage").isNotNull()).groupBy("lead_id", label.alias("stage_label")).agg(
         F.min("event_ts").alias("first_ts"),
         F.min(F.struct(F.coalesce("pipeline_pos", F.lit(1 << 30)).alias("pp"),
                        F.coalesce("status_pos", F.lit(999)).alias("sp"))).alias("o"))
-    change = (F.col("prev_pipeline").isNotNull() & (F.trim(F.col("prev_pipeline")) != "")
-              & ~F.col("prev_pipeline").eqNullSafe(F.col("pipeline")))
-    parts = h.where(change).select(
-        "lead_id", BUCKET, "seq",
-        F.concat(F.col("prev_pipeline"), F.lit(" → "), F.coalesce(F.col("pipeline"), F.lit("None")),
-                 F.lit(" ("), minute_label(F.col("event_ts")), F.lit(")")).alias("part"))
-    changes = ordered_concat(parts, "lead_id", "; ").withColumnRenamed("text", "pipeline_changes")
-    current = h.groupBy("lead_id").agg(F.max_by("pipeline", "seq").alias("current_pipeline"))
-    per_lead = current.join(changes, "lead_id", "left")
-    out = entries.join(per_lead, "lead_id")
+    out = entries.join(pipelines_of(h), "lead_id")
     ranks = entries.select("stage_label", "o").groupBy("stage_label").agg(F.min("o").alias("o"))
     # one row per distinct label: bounded by the stage catalog
     ranks = ranks.select("stage_label", F.dense_rank().over(

@@ -162,13 +162,14 @@ def check_configured_pipelines(run: Funnel) -> None:
 
 
 def history_job(run: Funnel, out_root: str) -> str:
-    """Write history and first-entry pivot to a new run folder, then publish it in the manifest."""
+    """Write history and first entries, in long and wide form, to a new run folder, then publish it in the manifest."""
     spark, cfg = run.spark, run.cfg
     check_configured_pipelines(run)
     run_at = _dt.datetime.now()
     loc = _new_folder(f"{out_root}/history_runs", run_at)
     history.published(run.history).write.parquet(f"{loc}/history")
     history.first_entry_pivot(run.history).write.parquet(f"{loc}/pivot")
+    history.stage_table(run.history, run.catalog).write.parquet(f"{loc}/stages")
     written = spark.read.parquet(f"{loc}/history")
     counts = written.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("lead_id").alias("leads"))
     append_manifest(spark, out_root, "history", cfg, counts, run_at, loc)

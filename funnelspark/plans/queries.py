@@ -112,6 +112,13 @@ def same_second_moves(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAUL
     return crm.same_second_moves(funnel(spark, root, cfg).events)
 
 
+def card_fields_typed(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """Configured card fields as dates, times, numbers or text."""
+    leads = funnel(spark, root, cfg).t.crm_leads
+    return crm.typed_fields(crm.latest_cards(leads.select("lead_id", "custom_fields_values", "export_file", "record_pos")),
+                            offset_hours=cfg.utc_offset_hours)
+
+
 def card_field_parse_issues(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """Ruling dates and amounts present on a card but unreadable."""
     return crm.card_parse_issues(funnel(spark, root, cfg).cards)
@@ -158,6 +165,12 @@ def stage_first_entry_pivot(spark: SparkSession, root: str, cfg: FunnelConfig =
     return history.first_entry_pivot(funnel(spark, root, cfg).history)
 
 
+def stage_wide_table(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """One row per lead with a column for each pipeline and stage, holding the first time there."""
+    f = funnel(spark, root, cfg)
+    return history.stage_table(f.history, f.catalog)
+
+
 def late_ruling_discard(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """Cohort leads ruled after the period end."""
     f = funnel(spark, root, cfg)
@@ -348,6 +361,23 @@ def stage_win_rates(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT)
     return analytics.win_rates(funnel(spark, root, cfg).history)
 
 
+def loss_reasons_by_stage(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """Lost leads by the stage they were lost from and the reason on their card."""
+    return analytics.loss_reasons(funnel(spark, root, cfg).history)
+
+
+def sales_forecast(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """Wins to expect from each advisor's open leads at the cutoff, and those that came since."""
+    f = funnel(spark, root, cfg)
+    return analytics.sales_forecast(f.history, f.advisor_cutoff(), f.state_cutoff(), cfg.cutoff)
+
+
+def win_credit_audit(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """Won leads credited to other advisors than those who held them when they were won."""
+    f = funnel(spark, root, cfg)
+    return A.win_credit(f.state_live, f.advisor_live, f.events, f.tag_map, f.t.advisor_roster)
+
+
 def card_stage_drift(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """Leads whose card shows another stage than their events, which reports built on events misplace."""
     f = funnel(spark, root, cfg)

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelspark.config import DEFAULT, IA
-from funnelspark.operators import reports
+from funnelspark.functions import fold_py
+from funnelspark.operators import crm, reports
 from funnelspark.plans import queries as q
 from funnelspark.plans.funnel import funnel
 
@@ -246,3 +247,36 @@ def test_changes_since_the_cutoff(spark, root):
                 "restated_category", "published_idle_days", "restated_first_won_ts") == [
         (ANA, 101, "changed", "OFERTA", "GANADOS", 27.5, day("29 10:00")), (LUIS, 106, "changed", "SIN CAPACIDAD", "LEAD PERDIDO", 29.0, day("29 08:00"))]
     assert q.late_event_restatement(spark, root, CFG, "events/export_003").count() == 0
+
+
+def test_losses_forecast_and_credit(spark, root):
+    assert rows(q.loss_reasons_by_stage(spark, root, CFG), "from_pipeline", "from_stage", "reason", "leads", "mean_days") == [
+        ("VENTAS", "Nuevo", "ley 97", 1, 2.0), ("VENTAS", "Nuevo", "precio", 2, 3.5), ("VENTAS", "OTORGADO", None, 1, 28 + 20 / 24)]
+    # of the three leads that were in Oferta by the cutoff one had won; lead 103 did two days later
+    assert rows(q.sales_forecast(spark, root, CFG), "advisor_name", "open_leads", "expected_wins", "won_since") == [
+        (LUIS, 1, 1 / 3, 1), ("TOTAL", 1, 1 / 3, 1)]
+    assert rows(q.win_credit_audit(spark, root, CFG), "lead_id", "first_won_ts", "held_by", "credited") == [
+        (101, day("29 10:00"), [], [ANA]), (103, day("10-1"), [], [LUIS]), (106, day("29 08:00"), [ANA], [LUIS])]
+
+
+def test_wide_stages_equal_the_long_form(spark, root):
+    wide = q.stage_wide_table(spark, root, CFG)
+    assert wide.columns[:3] == ["lead_id", "current_pipeline", "pipeline_changes"]
+    assert wide.columns[3:] == [f"{name} - {stage}" for _, name, _, stages in PIPELINES for _, stage in stages]
+    found = {(r.lead_id, c): r[c] for r in wide.collect() for c in wide.columns[3:] if r[c]}
+    assert found == {(r.lead_id, r.stage_label): r.first_ts for r in q.stage_first_entry_pivot(spark, root, CFG).collect()}
+    assert wide.count() == len(LEADS) - 1
+
+
+def test_card_fields_by_type(spark):
+    # made-up fields, each with the value that it should give
+    noon = epoch("2 12:00")
+    fields = [("Fecha  Dictamen", "date", [str(noon)], day("2").date()), ("FECHA CITA", "date_time", [f"{noon}.0"], day("2 12:00")),
+              ("NOTAS", "numeric", ["12.5"], 12.5), ("monto otorgado", "text", ["$1,000"], 1000.0), ("ACEPTA AVISO", "checkbox", ["TRUE"], "Si"),
+              ("TELEFONO", "multitext", ["55", " ", "66"], "55 | 66"), ("MOTIVO LEAD PERDIDO", "date", ["soon"], "soon"),
+              ("ESTATUS DE NEGOCIO", "date", ["0", str(noon)], "1969-12-31 | 2026-09-02")]
+    cards = [(1, [("NOTAS", "text", [("overwritten",)]), *((n, t, [(v,) for v in values]) for n, t, values, _ in fields)]), (2, None), (3, [("NOTAS", "text", None)])]
+    frame = spark.createDataFrame(cards, "lead_id long, custom_fields_values array<struct<field_name string, field_type string, values array<struct<value string>>>>")
+    typed = crm.typed_fields(frame).collect()
+    values = {fold_py(r.field): [v for v in r[3:] if v is not None] for r in typed}
+    assert values == {fold_py(n): [v] for n, _, _, v in fields} and {r.lead_id for r in typed} == {1}
