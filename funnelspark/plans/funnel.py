@@ -93,6 +93,10 @@ class Funnel:
         files = intake.rejected_files(self.t.intake_files, self.cfg.sources)
         return self._keep(files.unionByName(intake.missing_columns(self.t.intake_files, self.t.intake_cells, self.cfg)), "rejected_files")
 
+    @cached_property
+    def source_extract(self) -> DataFrame:
+        return self._keep(intake.source_extract(self.intake_rows), "source_extract")
+
     @cached_property
     def cohort(self) -> DataFrame:
         return self._keep(intake.build_cohort(self.intake_rows), "cohort")

@@ -91,7 +91,7 @@ def latest_manifest(spark: SparkSession, out_root: str, *by: str) -> DataFrame:
     return best.select("r.*")
 
 
-# ------------------------------------------------------------------ cohort
+# ------------------------------------------------------------------ intake and cohort
 
 def source_tables(run: Funnel) -> dict[str, DataFrame]:
     """Kept intake rows of each source with its configured output columns in order, as text.
@@ -99,7 +99,7 @@ def source_tables(run: Funnel) -> dict[str, DataFrame]:
     Column positions are resolved once per sheet header and then read from each row.
     """
     cfg = run.cfg
-    extract = intake.source_extract(run.intake_rows).select("source", "file_id", "sheet", "row_no", "position")
+    extract = run.source_extract.select("source", "file_id", "sheet", "row_no", "position")
     cells = intake.distinct_rows(run.t.intake_cells)
     heads = intake.sheet_headers(cells).select("file_id", "sheet", F.transform("names", lambda n: fold(n)).alias("fn"))
     out = {}
@@ -114,15 +114,25 @@ def source_tables(run: Funnel) -> dict[str, DataFrame]:
     return out
 
 
+def intake_job(run: Funnel, out_root: str) -> str:
+    """Write the kept intake rows, one table per source with its columns, and the rejected files; then record the run."""
+    run_at = _dt.datetime.now()
+    loc = _new_folder(f"{out_root}/intake_runs", run_at)
+    run.source_extract.write.parquet(f"{loc}/extract")
+    for name, df in source_tables(run).items():
+        df.write.parquet(f"{loc}/sources/{name}")
+    run.rejected_files.write.parquet(f"{loc}/rejected_files")
+    counts = run.source_extract.agg(F.count("*").alias("rows"), F.count_distinct("lead_text").alias("leads"))
+    append_manifest(run.spark, out_root, "intake", run.cfg, counts, run_at, loc)
+    return loc
+
+
 def cohort_job(run: Funnel, out_root: str) -> str:
-    """Write the cohort, one intake table per source, the file rejects and missing columns; then record the run."""
+    """Write the cohort, then record the run with its period and the cohort's own first and last date."""
     spark, cfg = run.spark, run.cfg
     run_at = _dt.datetime.now()
     loc = _new_folder(f"{out_root}/cohort_runs", run_at)
     run.cohort.write.parquet(f"{loc}/cohort")
-    for name, df in source_tables(run).items():
-        df.write.parquet(f"{loc}/intake/{name}")
-    run.rejected_files.write.parquet(f"{loc}/rejected_files")
     written = spark.read.parquet(f"{loc}/cohort")
     counts = written.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("lead_id").alias("leads"),
                          F.to_date(F.min("cohort_ts")).alias("first_day"), F.to_date(F.max("cohort_ts")).alias("last_day"))
@@ -356,12 +366,14 @@ MONTHS = (
 
 
 def period_job(run: Funnel, out_root: str, period_from: _dt.date, period_to: _dt.date | None) -> str:
-    """Run cohort, history and leaderboard for one intake period.
+    """Run intake, cohort, history and leaderboard for one intake period.
 
     History and leaderboard take their period from the record that the cohort run left.  Running a
     period again adds newer records of this period, which readers then follow; the others stay as they are.
     """
-    cohort_job(run.variant(replace(run.cfg, period_from=period_from, period_to=period_to)), out_root)
+    own = run.variant(replace(run.cfg, period_from=period_from, period_to=period_to))
+    intake_job(own, out_root)
+    cohort_job(own, out_root)
     later = recorded_run(run, out_root, period_from)
     history_job(later, out_root)
     run_at = _dt.datetime.now()
@@ -395,6 +407,12 @@ def _output(run: Funnel, name: str) -> str:
     return f"{run.run_dir}/{name}-{uuid.uuid4().hex[:8]}"
 
 
+def publish_intake(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Run the intake job and return the rows it kept, in intake order."""
+    run = funnel(spark, root)
+    return spark.read.parquet(f"{intake_job(run, out_root or _output(run, 'intake'))}/extract").drop("sheet")
+
+
 def publish_cohort(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Run the cohort job and return the cohort it wrote."""
     run = funnel(spark, root)
@@ -426,10 +444,9 @@ def run_manifest(spark: SparkSession, root: str, out_root: str | None = None) ->
 
 
 def anomaly_listing_job(run: Funnel, out_dir: str) -> str:
-    """Write the anomaly listing partitioned by reason and a readable text listing.
+    """Write the anomaly listing partitioned by reason and a readable text listing, in a new folder.
 
-    Both go to a new folder; the listing in ``out_dir/current`` is replaced only
-    when the new one is complete (a pointer file names the live folder).
+    The text comes last, so :func:`current_listing` finds complete listings only.
     """
     spark = run.spark
     loc = _new_folder(f"{out_dir}/listings")
@@ -445,5 +462,10 @@ def anomaly_listing_job(run: Funnel, out_dir: str) -> str:
         F.coalesce(F.concat(F.lit(" | "), F.col("detail")), F.lit("")),
         F.coalesce(F.concat(F.lit(" | "), F.col("tags")), F.lit(""))).alias("value"))
     lines.write.text(f"{loc}/text")
-    spark.createDataFrame([(loc,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/current")
     return loc
+
+
+def current_listing(spark: SparkSession, out_dir: str) -> str | None:
+    """Folder of the latest complete anomaly listing."""
+    names = [n for n in list_folder(spark, f"{out_dir}/listings") if path_exists(spark, f"{out_dir}/listings/{n}/text/_SUCCESS")]
+    return f"{out_dir}/listings/{max(names)}" if names else None

@@ -26,7 +26,7 @@ from funnelspark.plans.funnel import funnel
 
 def intake_source_extract(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """Kept intake rows of each source in intake order."""
-    return intake.source_extract(funnel(spark, root, cfg).intake_rows).drop("sheet")
+    return funnel(spark, root, cfg).source_extract.drop("sheet")
 
 
 def cohort_build(spark: SparkSession, root: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:

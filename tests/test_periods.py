@@ -38,7 +38,7 @@ def test_periods_keep_their_own_outputs(spark, root, tmp_path):
     assert before <= files_below(tmp_path)
     assert sorted(jobs.period_leaderboards(spark, str(tmp_path)).collect()) == rows
     records = jobs.latest_manifest(spark, str(tmp_path), "period_from").collect()
-    assert sorted((r.job, r.period_from) for r in records) == [(j, p) for j in ("cohort", "history", "leaderboard") for p in (march[0], later[0])]
+    assert sorted((r.job, r.period_from) for r in records) == [(j, p) for j in ("cohort", "history", "intake", "leaderboard") for p in (march[0], later[0])]
     cohort = next(r for r in records if r.job == "cohort" and r.period_from == march[0])
     assert (cohort.first_day, cohort.last_day, cohort.leads) == tuple(q.cohort_period(spark, root).first())
 
@@ -95,6 +95,23 @@ def test_packages_hold_their_own_day_and_leads(spark, root, tmp_path, caplog, mo
         assert numbers.where("last <> n").count() == 0
 
 
+def test_intake_tables_and_listings(spark, root, tmp_path):
+    kept = jobs.publish_intake(spark, root, str(tmp_path))
+    loc = jobs.latest_manifest(spark, str(tmp_path)).first().location
+    for source in DEFAULT.sources:
+        table = spark.read.parquet(f"{loc}/sources/{source.name}")
+        own = kept.where(F.col("source") == source.name)
+        assert table.columns == ["position", *source.output_columns] and table.count() == own.count() > 0
+        status = table.select("position", F.col(source.status_column).alias("status"))
+        assert status.exceptAll(own.select("position", "status")).count() == 0
+    run = funnel(spark, root)
+    assert jobs.current_listing(spark, f"{tmp_path}/anomalies") is None
+    first, second = (jobs.anomaly_listing_job(run, f"{tmp_path}/anomalies") for _ in range(2))
+    assert first != second == jobs.current_listing(spark, f"{tmp_path}/anomalies")
+    lines = spark.read.text(f"{second}/text").count()
+    assert lines == spark.read.parquet(f"{second}/by_reason").count() > 0
+
+
 def test_selector_takes_names_literally(spark):
     history = spark.createDataFrame([(1, 0, None), (1, 1, "A_B"), (2, 0, "AxB"), (3, 0, "50% \\ C")], "lead_id long, seq int, tags string")
     roster = spark.createDataFrame([(1, "A_B"), (2, "50% \\ C"), (3, "%")], "position int, advisor_name string")
