@@ -133,29 +133,30 @@ def typed_fields(cards: DataFrame, fields: tuple[str, ...] = C.CARD_FIELDS, offs
 # ---------------------------------------------------------------- events
 
 
-def dedup_events(events: DataFrame, types: tuple[str, ...] = C.FUNNEL_EVENT_TYPES,
-                 offset_hours: int = -6) -> DataFrame:
-    """Funnel events, one per event id (greatest export position), flattened.
-
-    The type filter is pushed to the parquet scan; the de-duplication is a
-    partial aggregate on the event id.
-    """
+def flat_events(events: DataFrame, types: tuple[str, ...] = C.FUNNEL_EVENT_TYPES, offset_hours: int = -6) -> DataFrame:
+    """Funnel event records with their statuses and tag as columns; the type filter is pushed to the scan."""
     ev = events.where(F.col("type").isin(list(types)))
     first_b = F.get(F.col("value_before"), 0)
     first_a = F.get(F.col("value_after"), 0)
-    flat = ev.select(
+    return ev.select(
         "event_id", F.col("entity_id").alias("lead_id"), "type", "created_at", "export_file", "record_pos",
         first_b["lead_status"]["id"].alias("before_status_id"),
         first_b["lead_status"]["pipeline_id"].alias("before_pipeline_id"),
         first_a["lead_status"]["id"].alias("after_status_id"),
         first_a["lead_status"]["pipeline_id"].alias("after_pipeline_id"),
         first_a["tag"]["name"].alias("tag_name"),
+        wall_time(F.col("created_at"), offset_hours).alias("event_ts"),
     )
+
+
+def dedup_events(events: DataFrame, types: tuple[str, ...] = C.FUNNEL_EVENT_TYPES,
+                 offset_hours: int = -6) -> DataFrame:
+    """Funnel events, one per event id (greatest export position), by a partial aggregate on the event id."""
+    flat = flat_events(events, types, offset_hours)
     cols = [c for c in flat.columns if c != "event_id"]
     best = flat.groupBy("event_id").agg(
         F.max_by(F.struct(*cols), F.struct("export_file", "record_pos")).alias("r"))
-    out = best.select("event_id", *[F.col(f"r.{c}").alias(c) for c in cols])
-    return out.withColumn("event_ts", wall_time(F.col("created_at"), offset_hours))
+    return best.select("event_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
 def known_lead_ids(leads: DataFrame) -> DataFrame:

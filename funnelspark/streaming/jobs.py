@@ -47,7 +47,7 @@ def _enter(table: KeyedTable, batch: int, rows: DataFrame) -> None:
 
 def event_table(spark: SparkSession, path: str, events_schema: StructType, offset_hours: int = -6) -> KeyedTable:
     """Funnel events by id, each as last exported, near their lead."""
-    flat = crm.dedup_events(spark.createDataFrame([], events_schema), offset_hours=offset_hours).schema
+    flat = crm.flat_events(spark.createDataFrame([], events_schema), offset_hours=offset_hours).schema
     return KeyedTable(spark, path, flat, ["event_id"], EXPORT_ORDER, near="lead_id")
 
 
@@ -56,7 +56,7 @@ def dedup_event_stream(spark: SparkSession, source: str, schema: StructType, tab
     """Land the funnel events of ``source``, whether or not their lead's card has arrived yet."""
     events = event_table(spark, table, schema, offset_hours)
     run_stream(_landing(spark, source, schema, files_per_batch),
-               lambda batch, n: _enter(events, n, crm.dedup_events(batch, offset_hours=offset_hours)), checkpoint)
+               lambda batch, n: _enter(events, n, crm.flat_events(batch, offset_hours=offset_hours)), checkpoint)
 
 
 def landed_events(spark: SparkSession, table: str, schema: StructType, leads: DataFrame) -> DataFrame:

@@ -46,17 +46,17 @@ class HistoryTable:
             self.cards.add(batch, cards)
             named.append(cards.select("lead_id"))
         if events is not None:
-            events = crm.dedup_events(events, offset_hours=self.cfg.utc_offset_hours)
+            events = crm.flat_events(events, offset_hours=self.cfg.utc_offset_hours)
             self.events.add(batch, events)
             named.append(events.select("lead_id"))
         leads = named[0] if len(named) == 1 else named[0].union(named[1])
         touched = self.cohort.select("lead_id").join(leads, "lead_id", "left_semi").checkpoint()
+        # the history reads both several times, so they are merged once before
         own_cards = self.cards.read(touched).join(touched, "lead_id", "left_semi")
-        decoded = crm.decode_cards(own_cards, self.users, self.cfg.utc_offset_hours)
-        rows = history.build_history(
-            history.history_leads(self.cohort, decoded, self.cfg.last_day),
-            self.events.read(touched).join(own_cards.select("lead_id"), "lead_id", "left_semi"),
-            crm.stage_catalog(self.pipelines), self.pipelines, self.cfg)
+        decoded = crm.decode_cards(own_cards, self.users, self.cfg.utc_offset_hours).checkpoint()
+        own_events = self.events.read(touched).join(decoded.select("lead_id"), "lead_id", "left_semi").checkpoint()
+        rows = history.build_history(history.history_leads(touched, decoded, self.cfg.last_day), own_events,
+                                     crm.stage_catalog(self.pipelines), self.pipelines, self.cfg)
         self.history.replace(batch, touched, rows)
 
     def read(self) -> DataFrame:

@@ -24,11 +24,12 @@ class KeyedTable:
 
     A batch writes its own records only.  They lie in folders by hash of the column ``near``, so that
     reading the records near some values opens their folders alone.  :meth:`compact` merges what has
-    gathered; its result replaces the batches it holds for later readers.
+    gathered; its result replaces the batches it holds for later readers.  ``buckets`` stays the same for the
+    table's life: as many as keep a folder small, but no more, as every batch writes to all of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: list[str], order: list[str],
-                 near: str | None = None, buckets: int = 16):
+                 near: str | None = None, buckets: int = 8):
         self.spark, self.path, self.schema, self.keys, self.order = spark, path, _schema(schema), keys, order
         self.near, self.buckets = near or keys[0], buckets
 
