@@ -22,7 +22,6 @@ from funnelspark.plans.funnel import funnel
 from funnelspark.streaming.tables import GroupedTable, KeyedTable
 
 EVENT_COLUMNS = ["event_id", "lead_id", "type", "event_ts", "after_status_id", "after_pipeline_id", "tag_name"]
-EXPORT_ORDER = ["export_file", "record_pos"]
 COMPACT_EVERY = 32  # batches
 
 
@@ -48,7 +47,7 @@ def _enter(table: KeyedTable, batch: int, rows: DataFrame) -> None:
 def event_table(spark: SparkSession, path: str, events_schema: StructType, offset_hours: int = -6) -> KeyedTable:
     """Funnel events by id, each as last exported, near their lead."""
     flat = crm.flat_events(spark.createDataFrame([], events_schema), offset_hours=offset_hours).schema
-    return KeyedTable(spark, path, flat, ["event_id"], EXPORT_ORDER, near="lead_id")
+    return KeyedTable(spark, path, flat, ["event_id"], crm.EXPORT_ORDER, near="lead_id")
 
 
 def dedup_event_stream(spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
@@ -147,7 +146,7 @@ def cohort_stream(spark: SparkSession, files_source: str, cells_source: str, tab
 
 def card_table(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
     """The latest exported card of each lead, with all of its columns."""
-    return KeyedTable(spark, path, schema, ["lead_id"], EXPORT_ORDER)
+    return KeyedTable(spark, path, schema, ["lead_id"], crm.EXPORT_ORDER)
 
 
 def export_folders(*tables: DataFrame) -> list[str]:
