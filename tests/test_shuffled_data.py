@@ -1,6 +1,13 @@
 """What the shared steps shuffle and read: no more than their results need."""
 
+import dataclasses
+import datetime as dt
+
+from funnelspark.config import DEFAULT
 from funnelspark.operators import crm, intake
+from funnelspark.plans import jobs
+from funnelspark.plans.funnel import Funnel
+from funnelspark.sources.tables import Tables
 
 
 USERS = "user_id long, name string"
@@ -23,3 +30,20 @@ def test_latest_card_is_decoded_without_shuffling_whole_records(spark):
     got = crm.decode_cards(cards, spark.createDataFrame([(7, "ANA")], USERS))
     assert sorted((r.lead_id, r.mailbox, r.amount_raw, r.tags) for r in got.collect()) == [(1, "ANA", "$2,000.50", ["A"]), (2, None, None, [])]
     assert exchanges(got) and not any("custom_fields_values" in columns for columns in exchanges(got))
+
+
+def test_sheet_rows_are_narrowed_before_copies_are_dropped(spark, data_dir):
+    tables = Tables(spark, f"{data_dir}/sf0.001")
+    rows = intake.intake_rows(tables.intake_files, tables.intake_cells.union(tables.intake_cells), DEFAULT)
+    assert rows.count() == rows.select("file_id", "sheet", "row_no").distinct().count() > 0
+    # the only whole rows that are shuffled are the sheets' headers
+    assert sum("cells" in columns for columns in exchanges(rows)) == 0
+
+
+def test_sources_are_written_without_reading_the_sheets_again(spark, data_dir):
+    run = Funnel(spark, f"{data_dir}/sf0.001")
+    april = run.variant(dataclasses.replace(DEFAULT, period_from=dt.date(2026, 4, 1), period_to=None))
+    for one in (run, april):
+        tables = jobs.source_tables(one)
+        assert sum(t.count() for t in tables.values()) == one.source_extract.count()
+        assert not any("intake_cells" in f for t in tables.values() for f in t.inputFiles())
