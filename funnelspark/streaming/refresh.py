@@ -29,6 +29,7 @@ class HistoryTable:
 
     def __init__(self, spark: SparkSession, path: str, cohort: DataFrame, pipelines: DataFrame, users: DataFrame,
                  cards_schema: StructType, events_schema: StructType, cfg: FunnelConfig = DEFAULT):
+        self.spark, self.path = spark, path
         self.cohort, self.pipelines, self.users, self.cfg = cohort, pipelines, users, cfg
         self.cards = card_table(spark, f"{path}/cards", cards_schema)
         self.events = event_table(spark, f"{path}/events", events_schema, cfg.utc_offset_hours)
@@ -50,10 +51,12 @@ class HistoryTable:
             self.events.add(batch, events)
             named.append(events.select("lead_id"))
         leads = named[0] if len(named) == 1 else named[0].union(named[1])
-        touched = self.cohort.select("lead_id").join(leads, "lead_id", "left_semi").checkpoint()
+        # a table of known size, so that a short list is broadcast and the other leads' records are never shuffled
+        folder = f"{self.path}/touched/batch={batch:012d}"
+        self.cohort.select("lead_id").join(leads, "lead_id", "left_semi").write.mode("overwrite").parquet(folder)
+        touched = self.spark.read.schema("lead_id bigint").parquet(folder)
         # the history reads both several times, so they are merged once before
-        own_cards = self.cards.read(touched).join(touched, "lead_id", "left_semi")
-        decoded = crm.decode_cards(own_cards, self.users, self.cfg.utc_offset_hours).checkpoint()
+        decoded = crm.decode_cards(self.cards.read(touched), self.users, self.cfg.utc_offset_hours).checkpoint()
         own_events = self.events.read(touched).join(decoded.select("lead_id"), "lead_id", "left_semi").checkpoint()
         rows = history.build_history(history.history_leads(touched, decoded, self.cfg.last_day), own_events,
                                      crm.stage_catalog(self.pipelines), self.pipelines, self.cfg)

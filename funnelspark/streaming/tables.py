@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
+from funnelspark.operators.crm import newest
 from funnelspark.sources.files import complete_folders
 
 BUCKET = "key_bucket"
@@ -37,8 +38,7 @@ class KeyedTable:
         return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        record = F.max_by(F.struct(*self.schema.names), F.struct(*self.order)).alias("r")
-        return rows.groupBy(*self.keys).agg(record).select("r.*")
+        return newest(rows.select(*self.schema.names), self.keys, self.order)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         # rebalancing splits the folder of a value that many records are near
@@ -61,7 +61,7 @@ class KeyedTable:
             self._write(self.read(), f"part=merged{last}")
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The newest record of every key; with ``near``, of the keys in the folders of its values at least."""
+        """The newest record of every key; with ``near``, of the keys near its values only."""
         folders = [f"{self.path}/{n}" for n in self._folders()]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
@@ -70,6 +70,7 @@ class KeyedTable:
             # as many numbers as there are buckets at most
             wanted = near.select(self._bucket(near.columns[0]).alias("b")).distinct().collect()
             rows = rows.where(F.col(BUCKET).isin([r.b for r in wanted]))
+            rows = rows.join(near.select(F.col(near.columns[0]).alias(self.near)), self.near, "left_semi")
         return self._newest(rows)
 
 

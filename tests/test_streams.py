@@ -114,3 +114,10 @@ def test_refresh_goes_on_after_a_stop(spark, root, tmp_path):
         opened().apply(2, None, events.where(old))
     assert same(opened().read(), q.lead_history_build(spark, root))
     assert same(table.cards.read(), latest_cards(cards))
+
+
+def test_reading_near_values_leaves_other_records_out(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], ["export", "pos"], buckets=1)
+    table.add(0, spark.createDataFrame([(k, "a", k, "v") for k in range(9)], SCHEMA))
+    near = spark.createDataFrame([(3,), (5,)], "k long")
+    assert sorted(r.k for r in table.read(near).collect()) == [3, 5]
