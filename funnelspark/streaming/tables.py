@@ -71,6 +71,11 @@ class KeyedTable:
             wanted = near.select(self._bucket(near.columns[0]).alias("b")).distinct().collect()
             rows = rows.where(F.col(BUCKET).isin([r.b for r in wanted]))
             rows = rows.join(near.select(F.col(near.columns[0]).alias(self.near)), self.near, "left_semi")
+            return self._newest(rows)
+        # a table that outgrows the session's shuffle partitions gets more of them, so that no task grows with it
+        parts = 2 * rows.rdd.getNumPartitions()
+        if parts > int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartition(parts, *self.keys)
         return self._newest(rows)
 
 

@@ -121,3 +121,20 @@ def test_reading_near_values_leaves_other_records_out(spark, tmp_path):
     table.add(0, spark.createDataFrame([(k, "a", k, "v") for k in range(9)], SCHEMA))
     near = spark.createDataFrame([(3,), (5,)], "k long")
     assert sorted(r.k for r in table.read(near).collect()) == [3, 5]
+
+
+def test_a_table_that_outgrows_the_shuffle_partitions_is_read_in_more_tasks(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], ["export", "pos"])
+    for batch in range(2):
+        table.add(batch, spark.range(1000).selectExpr("id AS k", f"'{batch}' AS export", "0 AS pos", "'v' AS value"))
+    names = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    before = [spark.conf.get(n) for n in names]
+    try:
+        for name, value in zip(names, ("1", "4096")):
+            spark.conf.set(name, value)
+        rows = table.read()
+        assert rows.rdd.getNumPartitions() > 1
+        assert rows.count() == 1000 and rows.where("export = '1'").count() == 1000
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
