@@ -34,6 +34,15 @@ def test_closed_run_leaves_no_folder(spark, data_dir):
     assert not path_exists(spark, run.run_dir)
 
 
+def test_history_reads_the_moves_of_cohort_leads_only(spark, data_dir):
+    run = Funnel(spark, f"{data_dir}/sf0.001")
+    assert run.history.count() > 0
+    kept = spark.read.parquet(f"{run.run_dir}/cohort_moves")
+    assert {r.type for r in kept.select("type").distinct().collect()} == {"lead_added", "lead_status_changed"}
+    assert 0 < kept.count() < run.events.count() and kept.join(run.cohort, "lead_id", "left_anti").count() == 0
+    run.close()
+
+
 def test_overlong_numbers_are_null(spark):
     df = spark.createDataFrame([("99999999999999999999",), ("1e300",), ("12.0",)], "t string")
     rows = df.select(lead_id_from_text(F.col("t")).alias("lead"), money(F.col("t")).alias("money")).collect()
