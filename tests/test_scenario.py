@@ -88,7 +88,7 @@ def root(spark, data_dir, tmp_path_factory):
             before = (status, pipeline)
         events += [("entity_tag_added", lead, at, [], [(None, (tag,))]) for tag, at in tags if at]
     events = [{"event_id": f"e{i:03}", "type": kind, "entity_id": lead, "entity_type": "lead", "created_by": 1, "created_at": epoch(at),
-               "export_file": f"events/export_{1 + (at > '29 1'):03}", "record_pos": i, "value_before": before, "value_after": after}
+               "export_file": f"events/export_{1 + (day(at) > day('29')):03}", "record_pos": i, "value_before": before, "value_after": after}
               for i, (kind, lead, at, before, after) in enumerate(events)]
     land("crm_leads", [*cards, cards[0] | {"status_id": WON, "pipeline_id": C, "record_pos": 999}])
     land("crm_events", [*events, events[0] | {"export_file": "events/export_002"}])  # one event is exported twice
